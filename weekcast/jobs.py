@@ -236,3 +236,218 @@ def approx_weekly_sales_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 def heavy_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Models holding at least 1% of order rows."""
     return sketches.heavy_models(T.read_orders(spark, base_dir))
+
+
+# Evaluation and training -----------------------------------------------------
+
+def time_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows assigned to each history window's training set or the test period."""
+    from weekcast.plans import evaluation as EV
+    split = EV.time_split(FP.features_from(spark, base_dir).select(*SALES_KEYS))
+    return split.select("historia", *SALES_KEYS, "role")
+
+
+def assign_folds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seeded holdout and folds of each window's training rows."""
+    from weekcast.plans import evaluation as EV
+    return EV.assign_folds(FP.features_from(spark, base_dir))
+
+
+def baseline_mean_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test-period accuracy of each window's mean weekly sales."""
+    from weekcast.plans import evaluation as EV
+    return EV.baseline_mean_model(FP.features_from(spark, base_dir))
+
+
+def experiment(spark: SparkSession, base_dir: str, config=None, path: str | None = None):
+    """The resumable training experiment over the tables in ``base_dir``.
+
+    Without ``path`` it lives in the shared folder under a name derived from
+    the input files and the configuration, so reruns on unchanged inputs resume
+    or reuse it and changed inputs start a new one.
+    """
+    from weekcast.plans.training import Experiment, ExperimentConfig, input_fingerprint
+    from weekcast.session import work_path
+    from weekcast.sources.stored import VersionedTable
+    config = config or ExperimentConfig()
+    if path is None:
+        inputs = [T.table_path(base_dir, t) for t in (T.ORDERS, T.QUOTES, T.STOCK, T.RATES)]
+        path = work_path(spark, "experiments", f"{input_fingerprint(spark, inputs)}-{config.key()}")
+    stored = VersionedTable(spark, f"{path}/features")
+    if stored.latest() is None:
+        features = FP.prune_features(FP.features_from(spark, base_dir))
+        stored.commit(features.orderBy(WEEK, T.MODEL))
+    return Experiment(spark, stored.read(), path, config).run()
+
+
+def compare_regressors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-validated leaderboard of regressor families per history length."""
+    return experiment(spark, base_dir).table("leaderboard")
+
+
+def tune_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Random-search candidates of each history's winning family."""
+    return experiment(spark, base_dir).table("tuning")
+
+
+def train_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test-week predictions of each history's tuned model."""
+    return experiment(spark, base_dir).table("predictions")
+
+
+def history_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Window sizes, winning family and test accuracy per history length."""
+    return experiment(spark, base_dir).table("summary")
+
+
+def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reload each saved tuned model and score the test rows."""
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+    from weekcast.plans import evaluation as EV
+    exp = experiment(spark, base_dir)
+    tests = EV.test_rows(exp.features)
+    parts = []
+    for h in exp.finished():
+        model = PipelineModel.load(exp.model_path(h, "tuned"))
+        parts.append(model.transform(tests).select(
+            F.lit(h).cast("int").alias("historia"), *SALES_KEYS,
+            F.col("VENTAS_0").cast("double").alias("VENTAS_0"),
+            F.col("prediction").cast("double").alias("prediction_label")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predictor vectors per history: preprocessing fitted on the window's fitting rows only.
+
+    Rows are the window's fitting rows ('train'), its holdout ('holdout') and the
+    test weeks ('test'); ``features`` is the assembled predictor vector as an array.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+    from weekcast.plans import estimators as E
+    from weekcast.plans import evaluation as EV
+    from weekcast.plans.training import numeric_predictors
+    features = FP.prune_features(FP.features_from(spark, base_dir)).withColumn(
+        E.LABEL, F.col("VENTAS_0").cast("double"))
+    parts = []
+    for h in EV.HISTORIES:
+        rows = EV.with_folds(EV.training_rows(features, h), h)
+        fit_rows = rows.where(~F.col("holdout"))
+        prep = Pipeline(stages=E.preprocessing_stages(fit_rows, numeric_predictors())).fit(fit_rows)
+        tagged = rows.withColumn("role", F.when(F.col("holdout"), "holdout").otherwise("train")).drop(
+            "holdout", "fold").unionByName(EV.test_rows(features).withColumn("role", F.lit("test")))
+        parts.append(prep.transform(tagged).select(
+            F.lit(h).cast("int").alias("historia"), *SALES_KEYS, "role",
+            F.col(E.LABEL).alias("VENTAS_0"), vector_to_array(E.FEATURES).alias("features")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def forecast_end_to_end(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From the five raw inputs to stored weekly sales, features, models and the run log."""
+    root = out_dir or fresh_path(spark, "forecast")
+    orders, prices = T.read_orders(spark, base_dir), T.read_prices(spark, base_dir)
+    quotes, stock = T.read_quotes(spark, base_dir), T.read_stock(spark, base_dir)
+    rates = T.read_rate_sheet(spark, base_dir)
+    sales = write_table(W.weekly_sales(orders), f"{root}/weekly_sales", order_by=[WEEK, T.MODEL])
+    asof.price_days(prices)  # price-list days feed as-of lookups; nothing in training reads them
+    features = FP.write_features(
+        FP.feature_matrix(sales, W.weekly_quotes(quotes), W.weekly_rates(rates), W.recent_availability(stock)),
+        f"{root}/features")
+    from weekcast.plans.training import Experiment
+    exp = Experiment(spark, FP.prune_features(features), f"{root}/experiment").run()
+    return exp.runs.read()
+
+
+# Incremental, streaming and file jobs -----------------------------------------
+
+def weekly_sales_incremental(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge yearly load batches of orders into the stored weekly sales table."""
+    from weekcast.operators import incremental as INC
+    orders = T.read_orders(spark, base_dir)
+    root = out_dir or fresh_path(spark, "weekly_sales_incremental")
+    return INC.weekly_sales_incremental(spark, orders, f"{root}/table", INC.load_batches(orders))
+
+
+# Default backfill: the second half of 2024 is rebuilt after the 2025 loads.
+BACKFILL_LOAD_TIME = "2025-01-01"
+BACKFILL_FROM_WEEK = "2024-07-01"
+BACKFILL_TO_WEEK = "2025-01-06"
+
+
+def weekly_sales_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                          load_time: str = BACKFILL_LOAD_TIME, from_week: str = BACKFILL_FROM_WEEK,
+                          to_week: str = BACKFILL_TO_WEEK) -> DataFrame:
+    """Rebuild a range of stored weeks after late and corrected orders."""
+    import datetime as dt
+    from weekcast.operators import incremental as INC
+    root = out_dir or fresh_path(spark, "weekly_sales_backfill")
+    return INC.weekly_sales_backfill(spark, T.read_orders(spark, base_dir), f"{root}/table",
+                                     dt.datetime.fromisoformat(load_time), from_week, to_week)
+
+
+def order_latest_version(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current-state order table: the latest loaded version of each order number."""
+    from weekcast.operators import incremental as INC
+    orders = T.read_orders(spark, base_dir)
+    root = out_dir or fresh_path(spark, "order_latest_version")
+    return INC.order_latest_version(spark, orders, f"{root}/table", INC.load_batches(orders))
+
+
+def _stream_table(spark: SparkSession, root: str) -> DataFrame:
+    from weekcast.sources.stored import VersionedTable
+    return VersionedTable(spark, f"{root}/table").read()
+
+
+def order_dedup_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the order feed, dropping exact re-deliveries."""
+    from weekcast.streaming import feeds
+    root = out_dir or fresh_path(spark, "order_dedup_stream")
+    return feeds.order_dedup_stream(spark, base_dir, root, pattern=f"{T.ORDERS}.parquet")
+
+
+def weekly_sales_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the order feed into the weekly sales table, late rows included."""
+    from weekcast.streaming import feeds
+    root = out_dir or fresh_path(spark, "weekly_sales_stream")
+    feeds.weekly_sales_stream(spark, base_dir, root, pattern=f"{T.ORDERS}.parquet")
+    return _stream_table(spark, root)
+
+
+def weekly_quotes_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the quote feed into weekly quote counts."""
+    from weekcast.streaming import feeds
+    root = out_dir or fresh_path(spark, "weekly_quotes_stream")
+    feeds.weekly_quotes_stream(spark, base_dir, root, pattern=f"{T.QUOTES}.parquet")
+    return _stream_table(spark, root)
+
+
+def stock_by_week_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the stock feed into weekly units available per model."""
+    from weekcast.streaming import feeds
+    root = out_dir or fresh_path(spark, "stock_by_week_stream")
+    feeds.stock_by_week_stream(spark, base_dir, root, pattern=f"{T.STOCK}.parquet")
+    return _stream_table(spark, root)
+
+
+def quote_double_submission_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the quote feed, flagging quotes submitted twice within two minutes."""
+    from weekcast.streaming import feeds
+    root = out_dir or fresh_path(spark, "quote_double_submission_stream")
+    return feeds.quote_double_submission_stream(spark, base_dir, root, pattern=f"{T.QUOTES}.parquet")
+
+
+def export_weekly_sales_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the weekly sales table as Feather files and read the export back."""
+    from weekcast.sources import files
+    root = out_dir or fresh_path(spark, "weekly_sales_export")
+    sales = _sales(spark, base_dir)
+    files.write_feather_files(sales, root)
+    return files.read_latest_export(spark, root, sales.schema)

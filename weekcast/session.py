@@ -80,3 +80,38 @@ def is_local_fs(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_fs(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: dict[str, set[str]] = {}
+
+
+def ship_packages(spark: SparkSession, *packages) -> None:
+    """Make Python packages importable in executor Python workers (as ``--py-files`` would).
+
+    Tasks that run Python (``mapInArrow``, ``applyInPandasWithState``) import
+    helper functions from these packages.  Each package is zipped once per
+    Spark application into the shared folder and added with ``addPyFile``.
+    """
+    import importlib
+    import zipfile
+
+    sc = spark.sparkContext
+    done = _SHIPPED.setdefault(sc.applicationId, set())
+    for pkg in packages:
+        module = importlib.import_module(pkg) if isinstance(pkg, str) else pkg
+        name = module.__name__.split(".")[0]
+        if name in done:
+            continue
+        top = importlib.import_module(name)
+        src = os.path.dirname(os.path.abspath(top.__file__))
+        target = local_path(work_path(spark, "pyfiles", sc.applicationId))
+        os.makedirs(target, exist_ok=True)
+        archive = os.path.join(target, f"{name}.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+            for folder, _, names in os.walk(src):
+                for n in names:
+                    if n.endswith(".py") or n.endswith(".sql"):
+                        full = os.path.join(folder, n)
+                        z.write(full, os.path.join(name, os.path.relpath(full, src)))
+        sc.addPyFile(archive)
+        done.add(name)
