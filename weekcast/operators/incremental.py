@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.dates import as_date, date_lit, timestamp_lit
 from weekcast.operators.quality import ORDER_COLUMNS
-from weekcast.operators.weekly import weekly_sales
+from weekcast.operators.weekly import WEEKLY_SALES_SQL, weekly_sales
 from weekcast.sources.stored import VersionedTable
 from weekcast.sources.tables import SALES_KEYS, WEEK
 
@@ -115,3 +115,29 @@ def order_latest_version(spark: SparkSession, orders: DataFrame, table_path: str
         if i > done:
             merge_latest(spark, table_path, in_load_window(orders, start, end), tag=str(i))
     return table.read()
+
+
+# Reference SQL (DuckDB) for the stored tables these jobs maintain.
+ORDER_LATEST_VERSION_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY fe_carga DESC) AS rn FROM vehicle_orders) t
+WHERE rn = 1
+"""
+
+# The backfill with its default parameters: weeks from 2024-07-01 up to
+# 2025-01-06 rebuilt from all orders, other weeks from orders loaded before 2025.
+WEEKLY_SALES_BACKFILL_SQL = f"""
+WITH fresh AS ({WEEKLY_SALES_SQL}),
+early AS (
+  SELECT CAST(date_trunc('week', fe_pedi_cli) AS DATE) AS SEMANA, cd_mode_come, cd_cia,
+         cd_uneg_cont, cd_marca, cd_line_vehi, COUNT(*) AS VENTAS
+  FROM vehicle_orders
+  WHERE fe_carga < TIMESTAMP '2025-01-01 00:00:00'
+    AND fe_pedi_cli IS NOT NULL AND cd_mode_come IS NOT NULL AND cd_cia IS NOT NULL
+    AND cd_uneg_cont IS NOT NULL AND cd_marca IS NOT NULL AND cd_line_vehi IS NOT NULL
+    AND CAST(date_trunc('week', fe_pedi_cli) AS DATE) >= DATE '2015-01-01'
+  GROUP BY ALL)
+SELECT * FROM early WHERE NOT (SEMANA >= DATE '2024-07-01' AND SEMANA < DATE '2025-01-06')
+UNION ALL
+SELECT * FROM fresh WHERE SEMANA >= DATE '2024-07-01' AND SEMANA < DATE '2025-01-06'
+"""

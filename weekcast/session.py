@@ -18,9 +18,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "weekcast", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs are tuned for."""
-    builder = SparkSession.builder.appName(app_name)
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g") -> SparkSession:
+    """Create or reuse a session with the settings the jobs are tuned for.
+
+    ``driver_memory`` takes effect only when this call starts the JVM (local
+    mode runs every task inside the driver JVM).
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.driver.memory", driver_memory)
     if master:
         builder = builder.master(master)
     builder = (
