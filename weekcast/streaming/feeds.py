@@ -9,12 +9,13 @@ and restarted without losing or double-counting rows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from weekcast.functions.dates import date_lit, is_monday_midnight, timestamp_lit, week_of
 from weekcast.session import ship_packages
@@ -106,7 +107,11 @@ def order_dedup_stream(spark: SparkSession, source: str, root: str, max_files: i
 DOUBLE_SUBMISSION_SCHEMA = StructType([StructField("quote_id", LongType()),
                                        StructField("earlier_quote_id", LongType()),
                                        StructField("seconds_apart", DoubleType())])
-_LAST_SEEN = StructType([StructField("last_us", LongType()), StructField("last_id", LongType())])
+# Per model: the latest (time, quote number) of each content seen in the last window.
+_RECENT = StructType([StructField("contents", ArrayType(StringType())),
+                      StructField("last_us", ArrayType(LongType())),
+                      StructField("last_id", ArrayType(LongType()))])
+_CONTENT_REST = [c for c in QUOTE_CONTENT if c != MODEL]
 
 
 def _flag_repeats(window_seconds: int):
@@ -117,21 +122,30 @@ def _flag_repeats(window_seconds: int):
             state.remove()
             return
         pdf = pd.concat(list(batches), ignore_index=True)
-        us = (pdf["fe_grab_pros"].astype("datetime64[us]").astype("int64")).to_numpy()
-        ids = pdf["quote_id"].astype("int64").to_numpy()
-        seen = pd.DataFrame({"_us": us, "quote_id": ids, "_new": True})
+        content = pdf[_CONTENT_REST].astype(object).where(pdf[_CONTENT_REST].notna(), None)
+        seen = pd.DataFrame({
+            "_content": [json.dumps(list(r)) for r in content.itertuples(index=False, name=None)],
+            "_us": pdf["fe_grab_pros"].astype("datetime64[us]").astype("int64").to_numpy(),
+            "quote_id": pdf["quote_id"].astype("int64").to_numpy(),
+            "_new": True,
+        })
         if state.exists:
-            last_us, last_id = state.get
-            seen = pd.concat([pd.DataFrame({"_us": [last_us], "quote_id": [last_id], "_new": [False]}), seen],
+            contents, last_us, last_id = state.get
+            seen = pd.concat([pd.DataFrame({"_content": list(contents), "_us": list(last_us),
+                                            "quote_id": list(last_id), "_new": False}), seen],
                              ignore_index=True)
-        seen = seen.sort_values(["_us", "quote_id"], kind="mergesort").reset_index(drop=True)
+        seen = seen.sort_values(["_content", "_us", "quote_id"], kind="mergesort").reset_index(drop=True)
+        same = seen["_content"].eq(seen["_content"].shift(1))
         prev_us, prev_id = seen["_us"].shift(1), seen["quote_id"].shift(1)
         gap = seen["_us"] - prev_us
-        hit = seen["_new"] & prev_us.notna() & (gap <= width)
-        last = seen.iloc[-1]
-        state.update((int(last["_us"]), int(last["quote_id"])))
-        wm = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(int(last["_us"]) // 1000 + window_seconds * 1000, wm + 1))
+        hit = seen["_new"] & same & (gap <= width)
+        latest = seen.groupby("_content", sort=False).tail(1)
+        newest = int(seen["_us"].max())
+        # Older entries can no longer pair with a quote of a feed read in time order.
+        latest = latest[latest["_us"] >= newest - width]
+        state.update((latest["_content"].tolist(), latest["_us"].astype("int64").tolist(),
+                      latest["quote_id"].astype("int64").tolist()))
+        state.setTimeoutTimestamp(max(newest // 1000 + window_seconds * 1000, state.getCurrentWatermarkMs() + 1))
         if hit.any():
             yield pd.DataFrame({"quote_id": seen.loc[hit, "quote_id"].astype("int64"),
                                 "earlier_quote_id": prev_id[hit].astype("int64"),
@@ -145,17 +159,18 @@ def quote_double_submission_stream(spark: SparkSession, source: str, root: str,
                                    lateness: str = "10 minutes", pattern: str = "*.parquet") -> DataFrame:
     """Flag quotes repeated within ``window_seconds`` as a quote feed read in time order streams.
 
-    State per content key is the latest (time, quote number) seen; it times out
-    once the watermark passes it by the window, so state stays bounded by the
-    quotes of the last few minutes.
+    Quotes are grouped by model, so each micro-batch makes one Python call per
+    model; state per model holds, for each content seen in the last window, its
+    latest (time, quote number), and times out once the watermark passes it by
+    the window, so state stays bounded by the quotes of the last few minutes.
     """
     ship_packages(spark, "weekcast")
     quotes = read_feed(spark, source, QUOTES_SCHEMA, max_files, pattern).withColumn(
         "_recorded", event_time("fe_grab_pros"))
     flagged = (
         quotes.withWatermark("_recorded", lateness)
-        .groupBy(*QUOTE_CONTENT)
-        .applyInPandasWithState(_flag_repeats(window_seconds), DOUBLE_SUBMISSION_SCHEMA, _LAST_SEEN,
+        .groupBy(MODEL)
+        .applyInPandasWithState(_flag_repeats(window_seconds), DOUBLE_SUBMISSION_SCHEMA, _RECENT,
                                 "append", GroupStateTimeout.EventTimeTimeout)
     )
     query = (flagged.writeStream.format("parquet").outputMode("append")
