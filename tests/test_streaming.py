@@ -112,3 +112,32 @@ def test_latest_version_is_idempotent(spark, scratch):
     again = INC.merge_latest(spark, path, orders.orderBy(F.rand(3)))
     _same(first, again)
     assert first.count() == orders.select("order_id").distinct().count()
+
+
+def test_double_submission_stream_across_files(spark, scratch):
+    """Made-up quotes in time order over three files, with repeats that straddle file boundaries."""
+    import datetime as dt
+    import random
+    from test_quality import brute_double_submissions
+    rng = random.Random(9)
+    t = dt.datetime(2024, 5, 6, 8, 0, 0)
+    rows = []
+    for i in range(300):
+        t += dt.timedelta(seconds=rng.choice([0, 5, 30, 90, 150]))
+        content = (rng.choice(["001", "002"]), "VN", "S001", rng.choice(["V1", "V2", None]), "ZPT", "SUV",
+                   rng.choice(["A", "B", None]))
+        rows.append((20_000 + i, t, *content))
+    schema = T.QUOTES_SCHEMA
+    ordered = [(r[0], r[1], r[2], r[3], r[4], r[5], r[6], r[7], r[8]) for r in rows]
+    df = spark.createDataFrame(ordered, schema)
+    parts = _split_feed(df, "fe_grab_pros", f"{scratch}/dq_feed", 3)
+    landing, root = f"{scratch}/dq_landing", f"{scratch}/dq"
+    _landing(parts, landing, 2)
+    feeds.quote_double_submission_stream(spark, landing, root)
+    _landing(parts, landing, 3)
+    out = feeds.quote_double_submission_stream(spark, landing, root)
+    got = {r["quote_id"]: (r["earlier_quote_id"], r["seconds_apart"]) for r in out.collect()}
+    assert len(got) == out.count()
+    # quote_requests column order: id, time, cia, unit, branch, seller, brand, line, model.
+    want = brute_double_submissions(rows)
+    assert got == want and len(want) > 20
