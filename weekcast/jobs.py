@@ -211,6 +211,16 @@ def sales_series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.sales_series_gaps(_sales(spark, base_dir))
 
 
+def sales_trend_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly orders per brand and line with a trailing 13-week moving average."""
+    return profiles.sales_trend_by_brand(_sales(spark, base_dir))
+
+
+def price_change_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of a model in the four weeks before and after each change of its list price."""
+    return profiles.price_change_effect(_sales(spark, base_dir), T.read_prices(spark, base_dir))
+
+
 def weekly_demand_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quotes next to orders per week and model."""
     return profiles.weekly_demand_funnel(_sales(spark, base_dir), W.weekly_quotes(T.read_quotes(spark, base_dir)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions.dates import as_date, date_lit, day_of, week_cutoff_filter, week_of
@@ -121,6 +121,62 @@ def weekly_demand_funnel(sales: DataFrame, quotes_weekly: DataFrame,
                          F.when(c != 0, F.try_divide(v.cast("double"), c.cast("double"))).alias("conversion"))
 
 
+# Calendar weeks in the trailing brand-level moving average.
+TREND_WEEKS = 13
+
+
+def sales_trend_by_brand(sales: DataFrame, weeks: int = TREND_WEEKS) -> DataFrame:
+    """Orders per week, brand and line with their trailing ``weeks``-week sum and mean.
+
+    The window covers the current Monday and the ``weeks - 1`` Mondays before
+    it; weeks without orders count as zero in the mean.  It runs over weekly
+    totals, so a partition holds one row per calendar week of a (brand, line)
+    however many orders the brand takes.
+    """
+    totals = sales.groupBy(WEEK, "cd_marca", "cd_line_vehi").agg(F.sum("VENTAS").cast("bigint").alias("ventas"))
+    trailing = (Window.partitionBy("cd_marca", "cd_line_vehi").orderBy(F.unix_date(F.col(WEEK)))
+                .rangeBetween(-7 * (weeks - 1), 0))
+    total = F.sum("ventas").over(trailing)
+    return totals.select(WEEK, "cd_marca", "cd_line_vehi", "ventas", total.cast("bigint").alias("ventas_trailing"),
+                         (total / F.lit(float(weeks))).alias("ventas_moving_avg"))
+
+
+# Weeks compared on each side of a list-price change.
+PRICE_EFFECT_WEEKS = 4
+
+
+def price_change_effect(sales: DataFrame, prices: DataFrame, weeks: int = PRICE_EFFECT_WEEKS) -> DataFrame:
+    """Orders of a model in the weeks before and after each change of its list price.
+
+    A model's price on a list day is the mean of its non-NULL entries that day;
+    a change is a list day whose price differs from the model's price on its
+    previous priced list day.  A list is in force from the first Monday after
+    its day, so the change takes effect that Monday: ``orders_before`` sums the
+    ``weeks`` weeks before it and ``orders_after`` that week and the
+    ``weeks - 1`` after.  Each change is copied to its ``2 * weeks`` weeks and
+    left-joined to the weekly totals, so no range join is needed and every
+    change keeps its row.
+    """
+    priced = (prices.where(F.col(MODEL).isNotNull() & F.col("vl_lista").isNotNull())
+              .groupBy(day_of("fe_grab_list").alias("fecha"), MODEL).agg(F.avg("vl_lista").alias("new_price")))
+    by_model = Window.partitionBy(MODEL).orderBy("fecha")
+    changes = (priced.select("fecha", MODEL, "new_price", F.lag("fecha").over(by_model).alias("prev_fecha"),
+                             F.lag("new_price").over(by_model).alias("prev_price"))
+               .where(F.col("prev_price").isNotNull() & (F.col("new_price") != F.col("prev_price")))
+               .withColumn("effective_week", F.date_add(week_of("fecha"), 7)))
+    offsets = F.explode(F.array(*[F.lit(k) for k in range(-weeks, weeks)])).alias("_k")
+    event = [MODEL, "fecha", "prev_fecha", "effective_week", "prev_price", "new_price"]
+    windows = changes.select(*event, offsets).select(
+        *event, F.date_add("effective_week", F.col("_k") * 7).alias(WEEK), (F.col("_k") < 0).alias("_before"))
+    v = F.coalesce(F.col("v"), F.lit(0).cast("bigint"))
+    return (windows.join(model_totals(sales), [WEEK, MODEL], "left")
+            .groupBy(*event)
+            .agg(F.sum(F.when(F.col("_before"), v).otherwise(0)).cast("bigint").alias("orders_before"),
+                 F.sum(F.when(~F.col("_before"), v).otherwise(0)).cast("bigint").alias("orders_after"))
+            .select(*event, ((F.col("new_price") - F.col("prev_price")) / F.col("prev_price")).alias("price_change"),
+                    "orders_before", "orders_after"))
+
+
 # History lags per measure whose all-zero rows mean "no history".
 COVERAGE_LAGS = {"COTIZACIONES": (1, 52), "DISPONIBLES": (1, 52), "TASA_CONSUMO": (3, 52), "VENTAS": (1, 52)}
 
@@ -217,3 +273,31 @@ SELECT COALESCE(v.SEMANA, c.SEMANA) AS SEMANA, COALESCE(v.cd_mode_come, c.cd_mod
             THEN COALESCE(v.ventas, 0) / CAST(c.cotizaciones AS DOUBLE) END AS conversion
 FROM v FULL OUTER JOIN c ON v.SEMANA = c.SEMANA AND v.cd_mode_come = c.cd_mode_come
 """
+
+SALES_TREND_BY_BRAND_SQL = f"""
+WITH t AS (SELECT SEMANA, cd_marca, cd_line_vehi, CAST(sum(VENTAS) AS BIGINT) AS ventas
+           FROM ({WEEKLY_SALES_SQL}) s GROUP BY ALL)
+SELECT SEMANA, cd_marca, cd_line_vehi, ventas,
+       CAST(sum(ventas) OVER w AS BIGINT) AS ventas_trailing, sum(ventas) OVER w / 13.0 AS ventas_moving_avg
+FROM t
+WINDOW w AS (PARTITION BY cd_marca, cd_line_vehi ORDER BY SEMANA
+             RANGE BETWEEN INTERVAL 84 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+PRICE_CHANGE_EFFECT_SQL = f"""
+WITH p AS (SELECT CAST(fe_grab_list AS DATE) AS fecha, cd_mode_come, avg(vl_lista) AS new_price
+           FROM price_list_entries WHERE cd_mode_come IS NOT NULL AND vl_lista IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, CAST(date_trunc('week', fecha) AS DATE) + 7 AS effective_week FROM (
+        SELECT fecha, cd_mode_come, new_price,
+               lag(fecha) OVER (PARTITION BY cd_mode_come ORDER BY fecha) AS prev_fecha,
+               lag(new_price) OVER (PARTITION BY cd_mode_come ORDER BY fecha) AS prev_price FROM p)
+      WHERE prev_price IS NOT NULL AND new_price <> prev_price),
+t AS (SELECT SEMANA, cd_mode_come, sum(VENTAS) AS v FROM ({WEEKLY_SALES_SQL}) s GROUP BY ALL)
+SELECT c.cd_mode_come, fecha, prev_fecha, effective_week, prev_price, new_price,
+       (new_price - prev_price) / prev_price AS price_change,
+       CAST(COALESCE((SELECT sum(v) FROM t WHERE t.cd_mode_come = c.cd_mode_come
+                      AND t.SEMANA BETWEEN effective_week - 28 AND effective_week - 7), 0) AS BIGINT) AS orders_before,
+       CAST(COALESCE((SELECT sum(v) FROM t WHERE t.cd_mode_come = c.cd_mode_come
+                      AND t.SEMANA BETWEEN effective_week AND effective_week + 21), 0) AS BIGINT) AS orders_after
+FROM c
+"""
