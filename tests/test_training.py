@@ -34,6 +34,36 @@ def test_metrics_hand_case(spark):
     assert const.first()["R2"] is None
 
 
+def test_accuracy_by_model_horizon_matches_brute_force(spark):
+    """Made-up predictions, with a zero actual, a NULL-free constant series and a one-row model."""
+    rng = random.Random(5)
+    rows = [(h, f"M{m}", float(rng.randint(0, 6)), rng.random() * 6) for h in (1, 2) for m in range(4)
+            for _ in range(rng.randint(1, 9))]
+    rows += [(3, "C", 2.0, 1.0), (3, "C", 2.0, 3.0), (3, "ONE", 0.0, 0.5)]
+    preds = spark.createDataFrame(rows, "historia int, cd_mode_come string, VENTAS_0 double, prediction_label double")
+    got = {(r["historia"], r["cd_mode_come"]): r for r in EV.accuracy_by_model_horizon(preds).collect()}
+    groups: dict = {}
+    for h, m, y, p in rows:
+        groups.setdefault((h, m), []).append((y, p))
+    assert set(got) == set(groups)
+    for key, pairs in groups.items():
+        n = len(pairs)
+        ys = [y for y, _ in pairs]
+        mse = sum((y - p) ** 2 for y, p in pairs) / n
+        mean_y = sum(ys) / n
+        var = sum((y - mean_y) ** 2 for y in ys) / n
+        nz = [abs(y - p) / abs(y) for y, p in pairs if y != 0]
+        r = got[key]
+        assert r["n"] == n
+        assert r["MAE"] == pytest.approx(sum(abs(y - p) for y, p in pairs) / n)
+        assert r["MSE"] == pytest.approx(mse)
+        assert r["RMSE"] == pytest.approx(mse ** 0.5)
+        assert (r["R2"] is None) if var == 0 else r["R2"] == pytest.approx(1 - mse / var)
+        assert (r["MAPE"] is None) if not nz else r["MAPE"] == pytest.approx(sum(nz) / len(nz))
+        assert r["bias"] == pytest.approx(sum(p - y for y, p in pairs) / n)
+        assert r["total_actual"] == pytest.approx(sum(ys))
+
+
 def test_time_split_membership(spark):
     weeks = [dt.date(2023, 10, 30), dt.date(2023, 11, 6), dt.date(2024, 10, 28), dt.date(2024, 11, 4)]
     df = spark.createDataFrame([(w, "A", "C", "U", "M", "L") for w in weeks],

@@ -310,6 +310,12 @@ def history_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return experiment(spark, base_dir).table("summary")
 
 
+def forecast_by_model_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test-period accuracy of the tuned models per history length and vehicle model."""
+    from weekcast.plans import evaluation as EV
+    return EV.accuracy_by_model_horizon(experiment(spark, base_dir).table("predictions"))
+
+
 def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload each saved tuned model and score the test rows."""
     from pyspark.ml import PipelineModel

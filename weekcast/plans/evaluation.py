@@ -128,6 +128,19 @@ def model_error_breakdown(scored: DataFrame, y: str = "y", p: str = "p") -> Data
         F.avg(F.col(p) - F.col(y)).alias("bias"), F.sum(F.col(y)).cast("double").alias("total_actual"))
 
 
+def accuracy_by_model_horizon(predictions: DataFrame, y: str = "VENTAS_0", p: str = "prediction_label") -> DataFrame:
+    """Test-period accuracy of each history's predictions per vehicle model.
+
+    One row per (historia, model): row count, the six metrics, bias (mean p - y)
+    and total actual sales, so windows can be compared series by series.  A
+    single aggregation keyed by (historia, model), combined map-side.
+    """
+    return predictions.groupBy("historia", MODEL).agg(
+        F.count(F.lit(1)).alias("n"), *metric_columns(y, p),
+        F.avg(F.col(p).cast("double") - F.col(y).cast("double")).alias("bias"),
+        F.sum(F.col(y)).cast("double").alias("total_actual"))
+
+
 def _windows_sql(base: dt.date = BASE_DATE, histories=HISTORIES) -> str:
     rows = " UNION ALL ".join(
         f"SELECT {h} AS historia, DATE '{years_before(base, h)}' AS start" for h in histories)
