@@ -269,12 +269,15 @@ def baseline_mean_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return EV.baseline_mean_model(FP.features_from(spark, base_dir))
 
 
-def experiment(spark: SparkSession, base_dir: str, config=None, path: str | None = None):
+def experiment(spark: SparkSession, base_dir: str, config=None, path: str | None = None,
+               features: DataFrame | None = None):
     """The resumable training experiment over the tables in ``base_dir``.
 
     Without ``path`` it lives in the shared folder under a name derived from
     the input files and the configuration, so reruns on unchanged inputs resume
-    or reuse it and changed inputs start a new one.
+    or reuse it and changed inputs start a new one.  ``features``, the full
+    feature table if the caller has already built it, seeds the experiment's
+    stored copy instead of a rebuild.
     """
     from weekcast.plans.training import Experiment, ExperimentConfig, input_fingerprint
     from weekcast.session import work_path
@@ -285,8 +288,8 @@ def experiment(spark: SparkSession, base_dir: str, config=None, path: str | None
         path = work_path(spark, "experiments", f"{input_fingerprint(spark, inputs)}-{config.key()}")
     stored = VersionedTable(spark, f"{path}/features")
     if stored.latest() is None:
-        features = FP.prune_features(FP.features_from(spark, base_dir))
-        stored.commit(features.orderBy(WEEK, T.MODEL))
+        full = features if features is not None else FP.features_from(spark, base_dir)
+        stored.commit(FP.prune_features(full).orderBy(WEEK, T.MODEL))
     return Experiment(spark, stored.read(), path, config).run()
 
 
@@ -367,19 +370,28 @@ def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_end_to_end(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From the five raw inputs to stored weekly sales, features, models and the run log."""
+    """From the five raw inputs to stored weekly sales, features, models and the run log.
+
+    Models are trained in the shared experiment for these inputs and the
+    default configuration, the one the training jobs read, so a rerun on
+    unchanged inputs reuses its finished histories and a stopped run resumes
+    at the first unfinished one.  With ``out_dir`` everything, the experiment
+    included, is built afresh under that folder.
+    """
     root = out_dir or fresh_path(spark, "forecast")
     orders, prices = T.read_orders(spark, base_dir), T.read_prices(spark, base_dir)
     quotes, stock = T.read_quotes(spark, base_dir), T.read_stock(spark, base_dir)
     rates = T.read_rate_sheet(spark, base_dir)
     sales = write_table(W.weekly_sales(orders), f"{root}/weekly_sales", order_by=[WEEK, T.MODEL])
-    asof.price_days(prices)  # price-list days feed as-of lookups; nothing in training reads them
+    # Stored beside the weekly sales for the as-of price jobs; training does not read it.
+    write_table(asof.price_days(prices), f"{root}/price_days")
     features = FP.write_features(
         FP.feature_matrix(sales, W.weekly_quotes(quotes), W.weekly_rates(rates), W.recent_availability(stock)),
         f"{root}/features")
+    if out_dir is None:
+        return experiment(spark, base_dir, features=features).runs.read()
     from weekcast.plans.training import Experiment
-    exp = Experiment(spark, FP.prune_features(features), f"{root}/experiment").run()
-    return exp.runs.read()
+    return Experiment(spark, FP.prune_features(features), f"{root}/experiment").run().runs.read()
 
 
 # Incremental, streaming and file jobs -----------------------------------------
