@@ -75,3 +75,21 @@ def test_heavy_models(spark, base):
     for m, r in got.items():
         assert abs(r["est_rows"] - counts[m]) <= 0.001 * n
         assert r["share"] == pytest.approx(r["est_rows"] / n)
+
+
+def test_distinct_sketch_past_its_list_form(spark):
+    """Groups of many distinct values, a repeated one and an all-NULL one, built here."""
+    from weekcast.operators.sketches import approx_distinct
+    sizes = {"a": 50_000, "b": 3_000, "c": 19}
+    parts = [spark.range(n).select(F.lit(g).alias("g"), (F.col("id") % n).cast("string").alias("v"))
+             for g, n in sizes.items()]
+    # Every value of group "b" appears three times; group "z" has only NULL values.
+    parts.append(spark.range(3_000 * 3).select(F.lit("b").alias("g"), (F.col("id") % 3_000).cast("string").alias("v")))
+    parts.append(spark.range(5).select(F.lit("z").alias("g"), F.lit(None).cast("string").alias("v")))
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    got = {r["g"]: r["n"] for r in df.groupBy("g").agg(approx_distinct("v").alias("n")).collect()}
+    assert got["z"] == 0
+    for g, n in sizes.items():
+        assert _within(got[g], n), (g, got[g], n)
