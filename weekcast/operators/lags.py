@@ -105,6 +105,12 @@ def calendar_lags(means: DataFrame, lag_ranges: dict[str, tuple[int, int]] = FEA
     for m in MEASURES:
         lo, hi = lag_ranges[m]
         for k in range(lo, hi + 1):
+            if k == 0:
+                # The window always holds the current row, so lag 0 is the row's
+                # own mean; reading it directly lets a query that needs no other
+                # lag skip the window altogether.
+                lag_exprs.append(F.coalesce(F.col(m), F.lit(0.0)).alias(f"{m}_0"))
+                continue
             past = F.try_element_at(F.col("_hist"), F.col("_day") - F.lit(7 * k))
             lag_exprs.append(F.coalesce(past.getField(m), F.lit(0.0)).alias(f"{m}_{k}"))
     return with_hist.select(WEEK, MODEL, *lag_exprs, "_combos")
