@@ -216,6 +216,11 @@ def sales_trend_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.sales_trend_by_brand(_sales(spark, base_dir))
 
 
+def sales_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each model's mean weekly orders per ISO week of the year, relative to its usual week."""
+    return profiles.sales_seasonality(_sales(spark, base_dir))
+
+
 def price_change_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders of a model in the four weeks before and after each change of its list price."""
     return profiles.price_change_effect(_sales(spark, base_dir), T.read_prices(spark, base_dir))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcast.functions.dates import as_date, date_lit, day_of, week_cutoff_filter, week_of
+from weekcast.functions.dates import as_date, date_lit, day_of, iso_week_of, week_cutoff_filter, week_of
 from weekcast.operators import lags as L
 from weekcast.operators.weekly import (SALES_SINCE, STOCK_BY_WEEK_SQL, WEEKLY_QUOTES_SQL,
                                        WEEKLY_SALES_SQL)
@@ -141,6 +141,26 @@ def sales_trend_by_brand(sales: DataFrame, weeks: int = TREND_WEEKS) -> DataFram
                          (total / F.lit(float(weeks))).alias("ventas_moving_avg"))
 
 
+def sales_seasonality(sales: DataFrame) -> DataFrame:
+    """Each model's mean weekly orders per ISO week of the year, as an index.
+
+    Over the weeks a model sold: ``mean_orders`` is its mean weekly total in
+    that ISO week across years and ``seasonal_index`` that mean over the
+    model's mean across all its sold weeks (1.0 = an ordinary week).  Weekly
+    totals are grouped once by (model, ISO week); the per-model baseline is a
+    window over at most 53 rows per model, so a hot model costs no more than
+    any other.
+    """
+    iso = model_totals(sales).withColumn("Semana_del_Anio", iso_week_of(WEEK).cast("int"))
+    by_week = iso.groupBy(MODEL, "Semana_del_Anio").agg(
+        F.count(F.lit(1)).alias("n_weeks"), F.sum("v").alias("_sum"))
+    per_model = Window.partitionBy(MODEL)
+    model_mean = F.sum("_sum").over(per_model) / F.sum("n_weeks").over(per_model)
+    mean = F.col("_sum") / F.col("n_weeks")
+    return by_week.select(MODEL, "Semana_del_Anio", "n_weeks", mean.alias("mean_orders"),
+                          (mean / model_mean).alias("seasonal_index"))
+
+
 # Weeks compared on each side of a list-price change.
 PRICE_EFFECT_WEEKS = 4
 
@@ -284,6 +304,16 @@ WINDOW w AS (PARTITION BY cd_marca, cd_line_vehi ORDER BY SEMANA
              RANGE BETWEEN INTERVAL 84 DAYS PRECEDING AND CURRENT ROW)
 """
 
+SALES_SEASONALITY_SQL = f"""
+WITH t AS (SELECT SEMANA, cd_mode_come, sum(VENTAS) AS v FROM ({WEEKLY_SALES_SQL}) s GROUP BY ALL),
+g AS (SELECT cd_mode_come, CAST(weekofyear(SEMANA) AS INTEGER) AS Semana_del_Anio,
+             COUNT(*) AS n_weeks, sum(v) AS s FROM t GROUP BY ALL),
+m AS (SELECT cd_mode_come, avg(v) AS model_mean FROM t GROUP BY ALL)
+SELECT g.cd_mode_come, Semana_del_Anio, n_weeks, s / n_weeks AS mean_orders,
+       (s / n_weeks) / model_mean AS seasonal_index
+FROM g JOIN m USING (cd_mode_come)
+"""
+
 PRICE_CHANGE_EFFECT_SQL = f"""
 WITH p AS (SELECT CAST(fe_grab_list AS DATE) AS fecha, cd_mode_come, avg(vl_lista) AS new_price
            FROM price_list_entries WHERE cd_mode_come IS NOT NULL AND vl_lista IS NOT NULL GROUP BY ALL),
