@@ -114,6 +114,31 @@ def test_latest_version_is_idempotent(spark, scratch):
     assert first.count() == orders.select("order_id").distinct().count()
 
 
+def test_latest_version_merges_batches_in_any_order(spark, scratch):
+    """Made-up orders: corrections, exact copies and rows without an order number, merged out of order."""
+    import datetime as dt
+    t0 = dt.datetime(2024, 1, 1, 9, 0)
+    cols = "order_id bigint, fe_pedi_cli timestamp_ntz, cd_mode_come string, cd_cia string, " \
+           "cd_uneg_cont string, cd_sucu string, cd_marca string, cd_line_vehi string, " \
+           "tx_observacion string, fe_carga timestamp_ntz"
+
+    def row(oid, branch, minutes):
+        return (oid, t0, "M1", "C", "U", branch, "B", "L", None, t0 + dt.timedelta(minutes=minutes))
+
+    batches = [
+        [row(1, "s1", 0), row(2, "s1", 0), row(None, "s1", 0)],
+        [row(1, "s2", 10), row(1, "s2", 10), row(3, "s1", 10), row(None, "s3", 10)],
+        [row(2, "s4", 20), row(4, "s1", 20)],
+    ]
+    frames = [spark.createDataFrame(b, cols) for b in batches]
+    path = f"{scratch}/latest-any-order"
+    for i in (2, 0, 1, 0):
+        out = INC.merge_latest(spark, path, frames[i])
+    got = {r["order_id"]: r["cd_sucu"] for r in out.collect()}
+    assert got == {1: "s2", 2: "s4", 3: "s1", 4: "s1", None: "s3"}
+    assert out.count() == 5
+
+
 def test_double_submission_stream_across_files(spark, scratch):
     """Made-up quotes in time order over three files, with repeats that straddle file boundaries."""
     import datetime as dt

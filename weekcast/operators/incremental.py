@@ -9,6 +9,7 @@ only once complete.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,23 +98,96 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"_r.{c}").alias(c) for c in ORDER_COLUMNS])
 
 
-def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, tag: str | None = None) -> DataFrame:
-    """Upsert a batch of orders into the current-state table; merging it again changes nothing."""
+# Buckets of the stored current-state order table.  Each version is written
+# bucketed and sorted by order_id, so a merge reads the stored side bucket by
+# bucket, already partitioned: only the batch is shuffled, never the table.
+# The count is fixed when the table is first written (at least MIN_BUCKETS,
+# one per BUCKET_BYTES of input) and kept in the table folder, since reading a
+# version with another count would pair the wrong buckets.
+MIN_BUCKETS = 8
+BUCKET_BYTES = 256 * 1024 * 1024
+
+
+def buckets_for(input_bytes: int) -> int:
+    """Bucket count for a current-state table built from ``input_bytes`` of orders."""
+    return max(MIN_BUCKETS, -(-input_bytes // BUCKET_BYTES))
+
+
+def _table_buckets(table: VersionedTable, proposed: int) -> int:
+    """The table's bucket count: the stored one, or ``proposed`` recorded for a new table."""
+    marker = f"{table.path}/_buckets"
+    stored = table.fs.read_text(marker)
+    if stored is not None:
+        return int(stored.strip())
+    if table.latest() is not None:
+        raise RuntimeError(f"{table.path} has versions but no bucket count")
+    table.fs.mkdirs(table.path)
+    table.fs.write_text(marker, str(proposed))
+    return proposed
+
+
+def _bucketed(spark: SparkSession, path: str, schema, buckets: int) -> tuple[str, DataFrame]:
+    """The order-table version at ``path`` read as a bucketed table under a fresh catalog name."""
+    name = f"weekcast_orders_{uuid.uuid4().hex[:16]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet CLUSTERED BY (order_id) SORTED BY (order_id) "
+              f"INTO {buckets} BUCKETS LOCATION '{path}'")
+    return name, spark.table(name)
+
+
+def _write_bucketed(spark: SparkSession, df: DataFrame, path: str, buckets: int) -> None:
+    name = f"weekcast_orders_{uuid.uuid4().hex[:16]}"
+    (df.write.bucketBy(buckets, "order_id").sortBy("order_id").format("parquet")
+     .option("path", path).mode("error").saveAsTable(name))
+    # The table is external (it has a path): dropping it removes only the catalog entry.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, tag: str | None = None,
+                 buckets: int = MIN_BUCKETS) -> DataFrame:
+    """Upsert a batch of orders into the current-state table; merging it again changes nothing.
+
+    The batch is reduced to its latest row per order (combined map-side) and
+    full-outer-joined with the stored table on order_id; the later load wins,
+    and equal load times mean identical rows.  Rows without an order number,
+    which a join cannot match, are merged apart by grouping.  ``buckets``
+    applies only when the table is new; an existing table keeps its count.
+    """
     table = VersionedTable(spark, table_path)
-    current = table.read()
-    rows = batch.select(*ORDER_COLUMNS) if current is None else current.unionByName(batch.select(*ORDER_COLUMNS))
-    table.commit(latest_versions(rows), tag=tag)
+    buckets = _table_buckets(table, buckets)
+    fresh = latest_versions(batch.select(*ORDER_COLUMNS))
+    version = table.latest()
+    names = []
+    try:
+        if version is None:
+            merged = fresh
+        else:
+            name, current = _bucketed(spark, table.version_path(version), fresh.schema, buckets)
+            names.append(name)
+            keyed = F.col("order_id").isNotNull()
+            c, b = current.where(keyed).alias("c"), fresh.where(keyed).alias("b")
+            take_batch = F.col("c.order_id").isNull() | (
+                F.col("b.order_id").isNotNull() & (F.col("b.fe_carga") > F.col("c.fe_carga")))
+            joined = c.join(b, F.col("c.order_id") == F.col("b.order_id"), "full_outer").select(
+                *[F.when(take_batch, F.col(f"b.{k}")).otherwise(F.col(f"c.{k}")).alias(k) for k in ORDER_COLUMNS])
+            unkeyed = latest_versions(current.where(~keyed).unionByName(fresh.where(~keyed)))
+            merged = joined.unionByName(unkeyed)
+        table.commit(merged, tag=tag, writer=lambda df, path: _write_bucketed(spark, df, path, buckets))
+    finally:
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
     return table.read()
 
 
 def order_latest_version(spark: SparkSession, orders: DataFrame, table_path: str,
-                         batches: list[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
+                         batches: list[tuple[dt.datetime, dt.datetime]],
+                         buckets: int = MIN_BUCKETS) -> DataFrame:
     """Merge every load batch into the current-state order table, resuming after the last merged one."""
     table = VersionedTable(spark, table_path)
     done = int(table.tag()) if table.tag() is not None else -1
     for i, (start, end) in enumerate(batches):
         if i > done:
-            merge_latest(spark, table_path, in_load_window(orders, start, end), tag=str(i))
+            merge_latest(spark, table_path, in_load_window(orders, start, end), tag=str(i), buckets=buckets)
     return table.read()
 
 

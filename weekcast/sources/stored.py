@@ -73,6 +73,11 @@ class Paths:
         reader.close()
         return "\n".join(lines)
 
+    def size(self, path: str) -> int:
+        """Total bytes of the files under ``path``."""
+        p, fs = self._fs(path)
+        return int(fs.getContentSummary(p).getLength())
+
     def delete(self, path: str) -> None:
         """Remove a path this process created itself."""
         p, fs = self._fs(path)
@@ -122,8 +127,12 @@ class VersionedTable:
             return None
         return self.fs.read_text(f"{self.path}/tags/v{version:09d}")
 
-    def commit(self, df: DataFrame, tag: str | None = None) -> int:
-        """Write ``df`` as the next version; the tag is written before the data commits."""
+    def commit(self, df: DataFrame, tag: str | None = None, writer=None) -> int:
+        """Write ``df`` as the next version; the tag is written before the data commits.
+
+        ``writer(df, path)``, if given, writes the folder instead of a plain
+        Parquet write (for example bucketed); it must fail if the folder exists.
+        """
         # Numbers of folders left by writes that failed before their commit
         # marker are skipped, never reused or removed.
         used = [int(m.group(1)) for m in map(_VERSION.match, self.fs.children(self.path)) if m]
@@ -132,5 +141,8 @@ class VersionedTable:
         if tag is not None:
             self.fs.mkdirs(f"{self.path}/tags")
             self.fs.write_text(f"{self.path}/tags/v{version:09d}", tag)
-        df.write.mode("error").parquet(target)
+        if writer is None:
+            df.write.mode("error").parquet(target)
+        else:
+            writer(df, target)
         return version
