@@ -139,6 +139,20 @@ def test_latest_version_merges_batches_in_any_order(spark, scratch):
     assert out.count() == 5
 
 
+def test_latest_version_keeps_its_bucket_count(spark, scratch):
+    orders = T.read_orders(spark, data_dir("sf0.001"))
+    batches = INC.load_batches(orders)
+    path = f"{scratch}/latest-buckets"
+    INC.merge_latest(spark, path, INC.in_load_window(orders, *batches[0]), buckets=5)
+    for start, end in batches[1:]:
+        out = INC.merge_latest(spark, path, INC.in_load_window(orders, start, end), buckets=11)
+    table = VersionedTable(spark, path)
+    assert table.fs.read_text(f"{path}/_buckets") == "5"
+    files = [n for n in os.listdir(table.version_path(table.latest())) if n.endswith(".parquet")]
+    assert len({n.rsplit("_", 1)[-1].split(".")[0] for n in files}) <= 5
+    _same(out, INC.latest_versions(orders))
+
+
 def test_double_submission_stream_across_files(spark, scratch):
     """Made-up quotes in time order over three files, with repeats that straddle file boundaries."""
     import datetime as dt
