@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination
+from weekcast.llm import decontamination, url_filter
+from weekcast.llm.url_filter import Rule
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -25,3 +26,18 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     return hits.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+# Address rules of the page crawl.
+PAGE_RULES = [
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "allow"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the words in it."""
+    return url_filter.judge_urls(_read(spark, base_dir, "pages").select("page_id", "url"), PAGE_RULES).drop("url")

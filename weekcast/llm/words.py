@@ -26,6 +26,11 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
+def lower_ascii(text: str) -> str:
+    """``text`` with A-Z, and nothing else, in lower case."""
+    return text.encode().translate(_UPPER_TO_LOWER).decode()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
