@@ -7,10 +7,12 @@ Every function takes ``(spark, base_dir)``, where ``base_dir`` holds
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, url_filter
+from weekcast.llm import decontamination, token_counts, url_filter
 from weekcast.llm.url_filter import Rule
 
 
@@ -41,3 +43,15 @@ PAGE_RULES = [
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by rule or by the words in it."""
     return url_filter.judge_urls(_read(spark, base_dir, "pages").select("page_id", "url"), PAGE_RULES).drop("url")
+
+
+# Tokenizer of the token counts, looked up in the folder that TOKENIZER_DIR names.
+TOKENIZER_FILE = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of each document, and whether they overflow a training context."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+        counts = token_counts.count_tokens(_read(spark, base_dir, "documents"), f.read())
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
