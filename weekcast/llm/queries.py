@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, token_counts, url_filter
+from weekcast.llm import decontamination, quality_ratio, token_counts, url_filter
 from weekcast.llm.url_filter import Rule
 
 
@@ -55,3 +55,13 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
         counts = token_counts.count_tokens(_read(spark, base_dir, "documents"), f.read())
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents to keep: long enough, not mostly repetition, and closer to trusted text than a threshold."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    model = quality_ratio.fit(docs, _read(spark, base_dir, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return quality_ratio.score_quality(docs, model, keep=["doc_id"]).withColumn("base_failed", failed).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & F.col("good")).alias("kept"), "quality_score")
