@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, quality_ratio, token_counts, url_filter
+from weekcast.llm import decontamination, quality_ratio, token_counts, toxicity, url_filter
 from weekcast.llm.url_filter import Rule
 
 
@@ -65,3 +65,20 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_ratio.score_quality(docs, model, keep=["doc_id"]).withColumn("base_failed", failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("good")).alias("kept"), "quality_score")
+
+
+TOXIC_FROM = 0.3
+
+
+def held_out(parts: int, part: int = 2) -> Column:
+    """Whether a document's labels or text are kept from training: one part in ``parts``, by its id's checksum."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of each document by its nearest labelled examples; a quarter of the labels stays unused for testing."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    index = toxicity.build_index(docs, _read(spark, base_dir, "labels"), ~held_out(4))
+    return toxicity.score_toxicity(docs, index, keep=["doc_id"]).select(
+        "doc_id", held_out(4).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"), "toxic_terms", "toxic_examples")

@@ -108,14 +108,15 @@ class Words:
     def text(self) -> np.ndarray:
         return np.repeat(np.arange(self.n_texts), np.diff(self.first))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes, the same wherever the word stands."""
+    def hashes(self, most: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word's bytes, or of its first ``most``; the same wherever the word stands."""
+        end = self.end if most is None else np.minimum(self.end, self.start + most)
         _Powers.reach(len(self.data) + 1)
         terms = _BYTE_VALUES[self.data]
         terms *= _Powers.up[:len(terms)]
         sums = np.zeros(len(terms) + 1, np.uint64)
         np.cumsum(terms, out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * _Powers.down[self.start] + (self.end - self.start).astype(np.uint64))
+        return mix((sums[end] - sums[self.start]) * _Powers.down[self.start] + (end - self.start).astype(np.uint64))
 
     def word(self, i: int) -> bytes:
         return self.data[self.start[i]:self.end[i]].tobytes()
