@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, quality_ratio, token_counts, toxicity, url_filter
+from weekcast.llm import decontamination, mixing, quality_ratio, token_counts, toxicity, url_filter
 from weekcast.llm.url_filter import Rule
 
 
@@ -82,3 +82,18 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, index, keep=["doc_id"]).select(
         "doc_id", held_out(4).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"), "toxic_terms", "toxic_examples")
+
+
+SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
+
+
+def repeating_weights(sources: list[str | None]) -> list[float]:
+    """The fixed weights in turn, one for each source."""
+    return [SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i in range(len(sources))]
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text", "source")
+    return mixing.mix_sources(docs, repeating_weights).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "source", "shards")
