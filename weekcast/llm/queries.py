@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, mixing, quality_ratio, token_counts, toxicity, url_filter
+from weekcast.llm import decontamination, mixing, near_duplicates, quality_ratio, token_counts, toxicity, url_filter
 from weekcast.llm.url_filter import Rule
 
 
@@ -97,3 +97,10 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _read(spark, base_dir, "documents").select("doc_id", "text", "source")
     return mixing.mix_sources(docs, repeating_weights).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "source", "shards")
+
+
+def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: three-word shingles, linked from a similarity of 85 percent."""
+    found = near_duplicates.near_duplicates(_read(spark, base_dir, "documents"), shingle=3, similarity=85)
+    return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
