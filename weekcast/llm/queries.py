@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, mixing, near_duplicates, quality_ratio, token_counts, toxicity, url_filter
+from weekcast.llm import decontamination, disclosure, mixing, near_duplicates, quality_ratio, token_counts, toxicity, url_filter
 from weekcast.llm.url_filter import Rule
 
 
@@ -104,3 +104,17 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     found = near_duplicates.near_duplicates(_read(spark, base_dir, "documents"), shingle=3, similarity=85)
     return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds personal data, and terms that give it away."""
+    found = disclosure.find_personal_data(_read(spark, base_dir, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *(count(kind) for kind in disclosure.PATTERNS), F.sha2(listed(F.col("personal")), 256).alias("base_sha256"),
+                        listed(F.concat("personal", "revealing")).alias("spans"))
