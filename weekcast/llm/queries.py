@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, disclosure, mixing, near_duplicates, quality_ratio, token_counts, toxicity, url_filter
+from weekcast.llm import class_lm, decontamination, disclosure, mixing, near_duplicates, quality_ratio, token_counts, toxicity, url_filter
 from weekcast.llm.url_filter import Rule
 
 
@@ -118,3 +118,10 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return found.select("doc_id", *(count(kind) for kind in disclosure.PATTERNS), F.sha2(listed(F.col("personal")), 256).alias("base_sha256"),
                         listed(F.concat("personal", "revealing")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of each document under a class-based model; a seventh of the documents isn't trained on."""
+    scores = class_lm.score_texts(_read(spark, base_dir, "documents"), ~held_out(7))
+    return scores.withColumn("held_out", ~F.col("training")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -88,5 +88,5 @@ def count_tokens(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = docs.schema[doc_id].dataType.simpleString()
     parts = map_batches(numbered, count, f"row long, id {kind}, n_bytes long, n_tokens long, word long, n long")
-    rare = table.where(F.col("n") < least)
+    rare = table.where(F.col("n") < least).select("word", "pieces")
     return add_rare_words(parts, rare, {"n_tokens": F.col("pieces")}, ["id", "n_bytes"]).withColumnRenamed("id", doc_id)

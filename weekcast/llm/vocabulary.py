@@ -143,7 +143,7 @@ def add_rare_words(parts: DataFrame, table: DataFrame, sums: dict[str, Column],
     the word).  The documents' own rows carry a random ``word`` and 0 for ``n``,
     which spreads them over the join.
     """
-    joined = parts.join(table.drop("n"), "word", "left")
+    joined = parts.join(table, "word", "left")
     return joined.groupBy("row").agg(
         *(F.max(c).alias(c) for c in keep),
         *(F.sum(F.coalesce(F.col(c), F.lit(0)) + F.when(F.col("n") > 0, F.col("n") * value).otherwise(0)).alias(c) for c, value in sums.items())).drop("row")
