@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import class_lm, decontamination, disclosure, mixing, near_duplicates, quality_ratio, token_counts, toxicity, url_filter
+from weekcast.llm import class_lm, decontamination, disclosure, mixing, near_duplicates, quality_ratio, repeated_text, token_counts, toxicity, url_filter
 from weekcast.llm.url_filter import Rule
 
 
@@ -125,3 +125,11 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = class_lm.score_texts(_read(spark, base_dir, "documents"), ~held_out(7))
     return scores.withColumn("held_out", ~F.col("training")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document loses when every 400-byte string that occurs elsewhere is removed."""
+    cut = repeated_text.remove_repeats(_read(spark, base_dir, "documents").select("doc_id", "text"))
+    removed = F.expr("aggregate(spans, 0L, (n, s) -> n + s.after - s.start)")
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept_text", 256).alias("kept_sha256"), "spans")

@@ -71,6 +71,22 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) ->
         first = last
 
 
+class ByteSums:
+    """Running sums from which the hash of any stretch of bytes follows at once."""
+
+    def __init__(self, data: np.ndarray):
+        _Powers.reach(len(data) + 1)
+        terms = _BYTE_VALUES[data]
+        terms *= _Powers.up[:len(terms)]
+        self.sums = np.zeros(len(terms) + 1, np.uint64)
+        np.cumsum(terms, out=self.sums[1:])
+
+    def hashes(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        """A 64-bit hash of the ``size`` bytes from each start on, the same wherever they stand."""
+        value = (self.sums[start + size] - self.sums[start]) * _Powers.down[start]
+        return mix(value + np.asarray(size).astype(np.uint64))
+
+
 class Words:
     """The words of a block of texts.
 
@@ -110,13 +126,8 @@ class Words:
 
     def hashes(self, most: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word's bytes, or of its first ``most``; the same wherever the word stands."""
-        end = self.end if most is None else np.minimum(self.end, self.start + most)
-        _Powers.reach(len(self.data) + 1)
-        terms = _BYTE_VALUES[self.data]
-        terms *= _Powers.up[:len(terms)]
-        sums = np.zeros(len(terms) + 1, np.uint64)
-        np.cumsum(terms, out=sums[1:])
-        return mix((sums[end] - sums[self.start]) * _Powers.down[self.start] + (end - self.start).astype(np.uint64))
+        size = self.end - self.start
+        return ByteSums(self.data).hashes(self.start, size if most is None else np.minimum(size, most))
 
     def word(self, i: int) -> bytes:
         return self.data[self.start[i]:self.end[i]].tobytes()
