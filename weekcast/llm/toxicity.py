@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from weekcast.llm.frames import add_columns, map_batches
+from weekcast.llm.frames import add_columns, free_prefix, map_batches
 from weekcast.llm.labelled import SAMPLE_ROWS, labelled_sample
 from weekcast.llm.words import ALPHANUMERIC, Words, mix, per_text, signed, text_blocks
 
@@ -238,3 +238,10 @@ def score_toxicity(docs: DataFrame, index: BlockMaxIndex, text: str = "text", pr
             pa.array([[str(e) for e in near] for _, near in found], pa.list_(pa.string()))), strict=True))
 
     return add_columns(docs, compute, "`{}` double, `{}` array<string>, `{}` array<string>".format(*names), keep)
+
+
+def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, text: str = "text") -> DataFrame:
+    """The documents that score below ``threshold``, with their own columns; all usable labels are learned from."""
+    prefix = free_prefix(docs)
+    scored = score_toxicity(docs, build_index(docs, labels, F.lit(True), text=text), text, prefix)
+    return scored.where(F.col(prefix + "toxicity") < threshold).select(*docs.columns)
