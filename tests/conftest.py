@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import numpy as np
@@ -12,6 +11,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from weekcast.session import shared_root
+
 TABLES = ["vehicle_orders", "quote_requests", "price_list_entries", "stock_weekly", "credit_rates"]
 
 
@@ -35,9 +36,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="weekcast-test-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    shared_root(session)
     yield session
 
 

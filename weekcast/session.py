@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# The folder picked for local mode, by application, where the setting is missing.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def build_session(app_name: str = "weekcast", master: str | None = None,
                   shuffle_partitions: int | None = None, driver_memory: str = "8g") -> SparkSession:
@@ -52,8 +55,10 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a folder shared by all executors"
             )
-        root = tempfile.mkdtemp(prefix="weekcast-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="weekcast-")
+        root = _LOCAL_ROOTS[app]
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -78,15 +83,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_fs(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 _SHIPPED: dict[str, set[str]] = {}
 
 
@@ -95,7 +91,7 @@ def ship_packages(spark: SparkSession, *packages) -> None:
 
     Tasks that run Python (``mapInArrow``, ``applyInPandasWithState``) import
     helper functions from these packages.  Each package is zipped once per
-    Spark application into the shared folder and added with ``addPyFile``.
+    Spark application on the driver; Spark itself sends the archive to the executors.
     """
     import importlib
     import zipfile
@@ -109,9 +105,7 @@ def ship_packages(spark: SparkSession, *packages) -> None:
             continue
         top = importlib.import_module(name)
         src = os.path.dirname(os.path.abspath(top.__file__))
-        target = local_path(work_path(spark, "pyfiles", sc.applicationId))
-        os.makedirs(target, exist_ok=True)
-        archive = os.path.join(target, f"{name}.zip")
+        archive = os.path.join(tempfile.mkdtemp(prefix="weekcast-pyfiles-"), f"{name}.zip")
         with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
             for folder, _, names in os.walk(src):
                 for n in names:
