@@ -35,7 +35,7 @@ SEED = 20240229
 
 
 class Share(NamedTuple):
-    """What the mix takes of one source: all blocks ``rounds`` times, then those before ``edge``, and ``edge`` up to ``cut``."""
+    """What the mix takes of one source: all blocks ``rounds`` times, then those before ``edge`` (-1: none), and ``edge`` up to ``cut``."""
 
     source: str | None
     size: int
@@ -74,17 +74,17 @@ def plan_shares(rows: DataFrame, blocks: int, weigh: Callable[[list[str | None]]
     same = F.col("source").eqNullSafe(F.col("name"))
     # The first block that the rest doesn't cover as a whole, and the words before it.
     before = F.coalesce(F.sum("size").over(Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    edges = per_block.withColumn("before", before).join(left, same).where("before + size > rest").groupBy("number", "name", "rest").agg(
+    edges = per_block.withColumn("before", before).join(left, same).where("rest > 0 and before + size > rest").groupBy("number", "name", "rest").agg(
         F.min(F.struct("block", "before")).alias("edge")).select("number", "name", "rest", "edge.*").collect()
     if not edges:
-        return [Share(*x, blocks, 0) for x in zip(sources, sizes, wanted, rounds, strict=True)]
+        return [Share(*x, -1, 0) for x in zip(sources, sizes, wanted, rounds, strict=True)]
     # In that block, hash by hash, as many documents as bring the sum nearest to the target.
     edge = F.broadcast(spark.createDataFrame([(r.number, r.name, r.block, r.rest - r.before) for r in edges], "number int, name string, edge int, rest double"))
     inside = rows.join(edge, same & (F.col("block") == F.col("edge"))).groupBy("number", "rest", "draw").agg(F.sum("size").alias("size"))
     upto = F.sum("size").over(Window.partitionBy("number").orderBy("draw"))
     cuts = {r.number: r.cut for r in inside.withColumn("upto", upto).where("upto - size / 2 <= rest").groupBy("number").agg(F.max("draw").alias("cut")).collect()}
     at = {r.number: r.block for r in edges}
-    return [Share(source, size, target, n, at.get(i, blocks), cuts.get(i, -2**63)) for i, (source, size, target, n) in enumerate(
+    return [Share(source, size, target, n, at.get(i, -1), cuts.get(i, -2**63)) for i, (source, size, target, n) in enumerate(
         zip(sources, sizes, wanted, rounds, strict=True))]
 
 
@@ -104,7 +104,7 @@ def shard_quotas(draws: np.ndarray, shards: int, shard: int, seed: int = SEED) -
 
 def _deal(rows: DataFrame, shares: list[Share], blocks: int, shards: int) -> DataFrame:
     """(number, block, shards): the shards that draw each source's blocks, in order of repetition."""
-    draws = np.array([s.rounds * blocks + min(s.edge + 1, blocks) for s in shares], np.int64)
+    draws = np.array([s.rounds * blocks + s.edge + 1 for s in shares], np.int64)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
