@@ -9,10 +9,10 @@ all tables about once in 14,000 times.
 
 Documents with equal sets are one class from the start, so copies never meet in a
 table.  In every table the classes that share a key are compared with the smallest one
-among them, on their full sets.  Classes that this leaves outside the component of
-their table's smallest class are then compared with everyone else in it.  So the cost
-of a large group of copies grows with its size, not its square, and no link between
-different texts is skipped.
+among them, on their full sets.  Where that leaves a table with several components, its
+classes are joined once more on their rarest shingles, which finds every link that is
+left.  So the cost of a large group of copies grows with its size, not its square, and
+no link between different texts is skipped.
 
 Null texts and texts without words have no shingles and stay alone.  A text of fewer
 words than a shingle is one shingle.  Repeated rows fall into one class.
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.llm.components import connected_components
@@ -142,6 +142,28 @@ def _confirm(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> D
         100 * F.col("shared") >= similarity * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
+def _prefix_pairs(sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) of different groups in (class, set, group) rows that can be similar enough.
+
+    With all shingles in one order, rarest first, two sets can only be similar if they
+    share one of their first few: as many as they may differ in, and one more.  A copy
+    with many edits of its own starts with shingles that nobody else has.
+    """
+    shingles = sets.select("class", "group", F.size("set").alias("n"), F.explode("set").alias("shingle")).checkpoint()
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    own = Window.partitionBy("class")
+    alone = F.col("n") - F.count("*").over(own)
+    place = alone + F.row_number().over(own.orderBy("times", "shingle"))
+    prefix = shingles.join(shared, "shingle").withColumn("place", place).where(
+        F.col("place") <= F.col("n") - F.ceil(similarity * F.col("n") / 100) + 1).select("shingle", "class", "group", "n", "place").checkpoint()
+    other = prefix.toDF("shingle", "b", "b_group", "b_n", "b_place")
+    # From their first common shingle on, both must have enough left to share.
+    most = 1 + F.least(F.col("n") - F.col("place"), F.col("b_n") - F.col("b_place"))
+    enough = (100 + similarity) * most >= similarity * (F.col("n") + F.col("b_n"))
+    return prefix.join(other, "shingle").where((F.col("class") < F.col("b")) & (F.col("group") != F.col("b_group")) & enough).select(
+        F.col("class").alias("a"), "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """(id, n, component): set size and smallest id that links reach, for each row of ``docs``."""
     shared_root(docs.sparkSession)
@@ -160,10 +182,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Members outside their hub's component may still be linked to other members.
     of_class, of_hub = groups.toDF("class", "group"), groups.toDF("hub", "hub_group")
     placed = members.join(of_class, "class", "left").join(of_hub, "hub", "left").select(
-        "key", "class", "n", F.coalesce("group", "class").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group"))
-    apart = placed.where("group <> hub_group").select("key", F.col("class").alias("a"), F.col("n").alias("a_n"), F.col("group").alias("a_group"))
-    more = apart.join(placed, "key").where((F.col("a_group") != F.col("group")) & _alike("n", "a_n", similarity)).select(
-        F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b")).distinct().checkpoint()
+        "key", "class", F.coalesce("group", "class").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group"))
+    open_tables = placed.where("group <> hub_group").select("key").distinct()
+    involved = placed.join(open_tables, "key").select("class", "group").distinct().checkpoint()
+    sets = full_sets(docs, involved.select("class"), shingle).join(involved, "class")
+    more = _prefix_pairs(sets, similarity).checkpoint()
     if not more.isEmpty():
         links = links.union(_confirm(more, docs, shingle, similarity))
         groups = connected_components(links).checkpoint()
