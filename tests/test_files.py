@@ -11,6 +11,7 @@ import zipfile
 import pyarrow as pa
 import pytest
 from pyarrow import feather
+from pyspark.sql.types import StructType
 
 from conftest import data_dir
 from weekcast.operators.weekly import weekly_sales
@@ -40,6 +41,19 @@ def test_export_replaces_earlier_version(spark):
     assert files.read_latest_export(spark, root, sales.schema).count() == 5
 
 
+def test_times_below_a_microsecond_are_cut_off(spark, tmp_path):
+    times = pa.array([1_700_000_000_123_456_789, None], pa.timestamp("ns"))
+    feather.write_feather(pa.table({"at": times, "n": pa.array([1, 2])}), f"{tmp_path}/a.feather")
+    got = files.read_feather_folder(spark, str(tmp_path), StructType.fromDDL("at timestamp_ntz, n bigint")).orderBy("n").collect()
+    assert [r["at"] and r["at"].microsecond for r in got] == [123456, None]
+
+
+def test_second_export_leaves_only_its_own_rows(spark, tmp_path):
+    for n in (50, 7):
+        files.write_feather_files(spark.range(n), f"{tmp_path}/export")
+    assert files.read_feather_folder(spark, f"{tmp_path}/export", spark.range(1).schema).count() == 7
+
+
 def test_feather_missing_column_is_an_error(spark):
     folder = tempfile.mkdtemp(prefix="weekcast-feather-bad-")
     table = pa.table({"order_id": [1, 2], "__index_level_0__": [0, 1]})

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
+from conftest import data_dir
 from weekcast.operators import profiles
 
 SALES_COLUMNS = "SEMANA date, cd_mode_come string, cd_cia string, cd_uneg_cont string, " \
@@ -49,3 +51,37 @@ def test_seasonality_indexes_average_to_one_per_model(spark):
         weeks = sum(r["n_weeks"] for r in mine)
         assert weeks == 120
         assert sum(r["seasonal_index"] * r["n_weeks"] for r in mine) / weeks == pytest.approx(1.0)
+
+
+def test_price_effect_outside_the_order_history_is_unknown(spark):
+    """Made-up sales and lists: only the middle change has four known weeks on both sides."""
+    import datetime as dt
+    monday = dt.date(2024, 1, 1)
+    sales = spark.createDataFrame([(monday + dt.timedelta(weeks=k), "M", "C", "U", "B", "L", 2) for k in range(12)],
+                                  "SEMANA date, cd_mode_come string, cd_cia string, cd_uneg_cont string, cd_marca string, cd_line_vehi string, VENTAS bigint")
+    days = [(dt.datetime(2023, 12, 20), 1.0), (dt.datetime(2024, 1, 3), 2.0), (dt.datetime(2024, 1, 31), 3.0), (dt.datetime(2024, 3, 13), 4.0)]
+    prices = spark.createDataFrame([(t, "M", p) for t, p in days], "fe_grab_list timestamp_ntz, cd_mode_come string, vl_lista double")
+    got = {r["new_price"]: (r["orders_before"], r["orders_after"]) for r in profiles.price_change_effect(sales, prices).collect()}
+    assert got == {2.0: (None, 8), 3.0: (8, 8), 4.0: (8, None)}
+
+
+def test_lag_coverage_counts_rows_without_history(spark):
+    from weekcast import jobs
+    from weekcast.plans import features as FP
+    base = data_dir("sf0.001")
+    got = jobs.lag_coverage(spark, base).toPandas()
+    features = FP.features_from(spark, base).toPandas()
+    lags = [c for c in features.columns if c.startswith("VENTAS_") and c != "VENTAS_0"]
+    assert len(got) and len(features) == len(jobs.weekly_sales(spark, base).toPandas())
+    none = int((features[lags] == 0).all(axis=1).sum())
+    counts = [c for c in got.columns if got[c].dtype.kind == "i"]
+    sales = got[(got == "VENTAS").any(axis=1)]
+    assert none in {int(sales[c].sum()) for c in counts}
+
+
+def test_stored_weekly_sales_are_in_order(spark, tmp_path):
+    from weekcast import jobs
+    stored = jobs.weekly_sales(spark, data_dir("sf0.001"), str(tmp_path / "sales"))
+    files = sorted(f for f in os.listdir(tmp_path / "sales") if f.endswith(".parquet"))
+    rows = [(r["SEMANA"], r["cd_mode_come"]) for f in files for r in spark.read.parquet(str(tmp_path / "sales" / f)).collect()]
+    assert rows == sorted(rows) and len(rows) == stored.count()

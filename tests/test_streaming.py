@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from weekcast import jobs
 from weekcast.operators import incremental as INC
 from weekcast.operators import quality
 from weekcast.operators import weekly as W
@@ -180,3 +181,25 @@ def test_double_submission_stream_across_files(spark, scratch):
     # quote_requests column order: id, time, cia, unit, branch, seller, brand, line, model.
     want = brute_double_submissions(rows)
     assert got == want and len(want) > 20
+
+
+def test_feeds_stored_as_folders_equal_their_batch_jobs(spark, scratch):
+    """Tables written by Spark are folders of part files; the streams read them whole."""
+    base = f"{scratch}/folders"
+    for table, read in ((T.ORDERS, T.read_orders), (T.QUOTES, T.read_quotes), (T.STOCK, T.read_stock)):
+        read(spark, data_dir("sf0.001")).repartition(3).write.parquet(f"{base}/{table}.parquet")
+    for stream, batch in ((jobs.weekly_quotes_stream, jobs.weekly_quotes), (jobs.stock_by_week_stream, jobs.stock_by_week),
+                          (jobs.quote_double_submission_stream, jobs.quote_double_submissions)):
+        _same(stream(spark, base, f"{scratch}/out-{stream.__name__}"), batch(spark, base))
+    _same(jobs.weekly_sales_stream(spark, base), W.weekly_sales(T.read_orders(spark, base)))
+    _same(jobs.order_dedup_stream(spark, base), T.read_orders(spark, base).distinct())
+
+
+def test_order_dedup_keeps_rows_of_files_that_come_late(spark, scratch):
+    orders = T.read_orders(spark, data_dir("sf0.001"))
+    parts = _split_feed(orders, "fe_carga", f"{scratch}/late_feed", 5)
+    landing, root = f"{scratch}/late_landing", f"{scratch}/late"
+    _landing(parts, landing, 5)
+    for age, name in enumerate(sorted(os.listdir(landing))):
+        os.utime(f"{landing}/{name}", (1_700_000_000 - 3600 * age,) * 2)
+    _same(feeds.order_dedup_stream(spark, landing, root), orders.distinct())

@@ -97,7 +97,7 @@ def week_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def row_identity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stable identifier of each feature row from its natural key."""
-    return FP.row_ids(FP.features_from(spark, base_dir).select(*SALES_KEYS))
+    return FP.row_ids(_sales(spark, base_dir).select(*SALES_KEYS))
 
 
 def lag_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -258,20 +258,20 @@ def heavy_models(spark: SparkSession, base_dir: str) -> DataFrame:
 def time_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature rows assigned to each history window's training set or the test period."""
     from weekcast.plans import evaluation as EV
-    split = EV.time_split(FP.features_from(spark, base_dir).select(*SALES_KEYS))
+    split = EV.time_split(_sales(spark, base_dir).select(*SALES_KEYS))
     return split.select("historia", *SALES_KEYS, "role")
 
 
 def assign_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded holdout and folds of each window's training rows."""
     from weekcast.plans import evaluation as EV
-    return EV.assign_folds(FP.features_from(spark, base_dir))
+    return EV.assign_folds(_sales(spark, base_dir))
 
 
 def baseline_mean_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-period accuracy of each window's mean weekly sales."""
     from weekcast.plans import evaluation as EV
-    return EV.baseline_mean_model(FP.features_from(spark, base_dir))
+    return EV.baseline_mean_model(W.mean_weekly_sales(_sales(spark, base_dir)))
 
 
 def experiment(spark: SparkSession, base_dir: str, config=None, path: str | None = None,
@@ -332,12 +332,14 @@ def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     exp = experiment(spark, base_dir)
     tests = EV.test_rows(exp.features)
     parts = []
-    for h in exp.finished():
+    for h in exp.with_model():
         model = PipelineModel.load(exp.model_path(h, "tuned"))
         parts.append(model.transform(tests).select(
             F.lit(h).cast("int").alias("historia"), *SALES_KEYS,
             F.col("VENTAS_0").cast("double").alias("VENTAS_0"),
             F.col("prediction").cast("double").alias("prediction_label")))
+    if not parts:
+        return exp.table("predictions")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -356,8 +358,9 @@ def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
     from weekcast.plans import estimators as E
     from weekcast.plans import evaluation as EV
     from weekcast.plans.training import numeric_predictors
-    features = FP.prune_features(FP.features_from(spark, base_dir)).withColumn(
-        E.LABEL, F.col("VENTAS_0").cast("double"))
+    # Stored once: every fit below reads the table several times.
+    stored = write_table(FP.prune_features(FP.features_from(spark, base_dir)), fresh_path(spark, "prepare_features"))
+    features = stored.withColumn(E.LABEL, F.col("VENTAS_0").cast("double"))
     parts = []
     for h in EV.HISTORIES:
         rows = EV.with_folds(EV.training_rows(features, h), h)
@@ -441,18 +444,31 @@ def _stream_table(spark: SparkSession, root: str) -> DataFrame:
     return VersionedTable(spark, f"{root}/table").read()
 
 
+# Files per micro-batch when a stored table is streamed.
+FILES_PER_BATCH = 1000
+
+
+def _feed(spark: SparkSession, base_dir: str, table: str) -> dict:
+    """Where a table's files lie: in a folder of its name, or as one file beside the others."""
+    from weekcast.sources.stored import Paths
+    path = T.table_path(base_dir, table)
+    folder = Paths(spark).is_folder(path)
+    return {"source": path if folder else base_dir, "pattern": "*.parquet" if folder else f"{table}.parquet",
+            "max_files": FILES_PER_BATCH}
+
+
 def order_dedup_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the order feed, dropping exact re-deliveries."""
     from weekcast.streaming import feeds
     root = out_dir or fresh_path(spark, "order_dedup_stream")
-    return feeds.order_dedup_stream(spark, base_dir, root, pattern=f"{T.ORDERS}.parquet")
+    return feeds.order_dedup_stream(spark, root=root, **_feed(spark, base_dir, T.ORDERS))
 
 
 def weekly_sales_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the order feed into the weekly sales table, late rows included."""
     from weekcast.streaming import feeds
     root = out_dir or fresh_path(spark, "weekly_sales_stream")
-    feeds.weekly_sales_stream(spark, base_dir, root, pattern=f"{T.ORDERS}.parquet")
+    feeds.weekly_sales_stream(spark, root=root, **_feed(spark, base_dir, T.ORDERS))
     return _stream_table(spark, root)
 
 
@@ -460,7 +476,7 @@ def weekly_quotes_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     """Stream the quote feed into weekly quote counts."""
     from weekcast.streaming import feeds
     root = out_dir or fresh_path(spark, "weekly_quotes_stream")
-    feeds.weekly_quotes_stream(spark, base_dir, root, pattern=f"{T.QUOTES}.parquet")
+    feeds.weekly_quotes_stream(spark, root=root, **_feed(spark, base_dir, T.QUOTES))
     return _stream_table(spark, root)
 
 
@@ -468,7 +484,7 @@ def stock_by_week_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     """Stream the stock feed into weekly units available per model."""
     from weekcast.streaming import feeds
     root = out_dir or fresh_path(spark, "stock_by_week_stream")
-    feeds.stock_by_week_stream(spark, base_dir, root, pattern=f"{T.STOCK}.parquet")
+    feeds.stock_by_week_stream(spark, root=root, **_feed(spark, base_dir, T.STOCK))
     return _stream_table(spark, root)
 
 
@@ -476,7 +492,7 @@ def quote_double_submission_stream(spark: SparkSession, base_dir: str, out_dir:
     """Stream the quote feed, flagging quotes submitted twice within two minutes."""
     from weekcast.streaming import feeds
     root = out_dir or fresh_path(spark, "quote_double_submission_stream")
-    return feeds.quote_double_submission_stream(spark, base_dir, root, pattern=f"{T.QUOTES}.parquet")
+    return feeds.quote_double_submission_stream(spark, root=root, **_feed(spark, base_dir, T.QUOTES))
 
 
 def export_weekly_sales_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

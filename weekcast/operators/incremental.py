@@ -64,7 +64,7 @@ def weekly_sales_incremental(spark: SparkSession, orders: DataFrame, table_path:
         if i <= done:
             continue
         delta = weekly_sales(in_load_window(orders, start, end))
-        table.commit(add_counts(table.read(), delta).coalesce(max(1, spark.sparkContext.defaultParallelism // 2)),
+        table.commit(add_counts(table.read(), delta),
                      tag=str(i))
     return table.read()
 

@@ -175,8 +175,10 @@ def price_change_effect(sales: DataFrame, prices: DataFrame, weeks: int = PRICE_
     ``weeks`` weeks before it and ``orders_after`` that week and the
     ``weeks - 1`` after.  Each change is copied to its ``2 * weeks`` weeks and
     left-joined to the weekly totals, so no range join is needed and every
-    change keeps its row.
+    change keeps its row.  A sum is NULL when some of its weeks lie outside the
+    order history, where no orders means nothing.
     """
+    first, last = sales.agg(F.min(WEEK), F.max(WEEK)).first()
     priced = (prices.where(F.col(MODEL).isNotNull() & F.col("vl_lista").isNotNull())
               .groupBy(day_of("fe_grab_list").alias("fecha"), MODEL).agg(F.avg("vl_lista").alias("new_price")))
     by_model = Window.partitionBy(MODEL).orderBy("fecha")
@@ -189,10 +191,16 @@ def price_change_effect(sales: DataFrame, prices: DataFrame, weeks: int = PRICE_
     windows = changes.select(*event, offsets).select(
         *event, F.date_add("effective_week", F.col("_k") * 7).alias(WEEK), (F.col("_k") < 0).alias("_before"))
     v = F.coalesce(F.col("v"), F.lit(0).cast("bigint"))
+
+    def total(side: F.Column, begin: int, end: int) -> F.Column:
+        """Orders of one side, given its first and last week next to the effective one."""
+        known = (F.date_add("effective_week", 7 * begin) >= F.lit(first)) & (F.date_add("effective_week", 7 * end) <= F.lit(last))
+        return F.when(known, F.sum(F.when(side, v).otherwise(0))).cast("bigint")
+
     return (windows.join(model_totals(sales), [WEEK, MODEL], "left")
             .groupBy(*event)
-            .agg(F.sum(F.when(F.col("_before"), v).otherwise(0)).cast("bigint").alias("orders_before"),
-                 F.sum(F.when(~F.col("_before"), v).otherwise(0)).cast("bigint").alias("orders_after"))
+            .agg(total(F.col("_before"), -weeks, -1).alias("orders_before"),
+                 total(~F.col("_before"), 0, weeks - 1).alias("orders_after"))
             .select(*event, ((F.col("new_price") - F.col("prev_price")) / F.col("prev_price")).alias("price_change"),
                     "orders_before", "orders_after"))
 
@@ -325,9 +333,11 @@ c AS (SELECT *, CAST(date_trunc('week', fecha) AS DATE) + 7 AS effective_week FR
 t AS (SELECT SEMANA, cd_mode_come, sum(VENTAS) AS v FROM ({WEEKLY_SALES_SQL}) s GROUP BY ALL)
 SELECT c.cd_mode_come, fecha, prev_fecha, effective_week, prev_price, new_price,
        (new_price - prev_price) / prev_price AS price_change,
-       CAST(COALESCE((SELECT sum(v) FROM t WHERE t.cd_mode_come = c.cd_mode_come
-                      AND t.SEMANA BETWEEN effective_week - 28 AND effective_week - 7), 0) AS BIGINT) AS orders_before,
-       CAST(COALESCE((SELECT sum(v) FROM t WHERE t.cd_mode_come = c.cd_mode_come
-                      AND t.SEMANA BETWEEN effective_week AND effective_week + 21), 0) AS BIGINT) AS orders_after
-FROM c
+       CASE WHEN effective_week - 28 >= h.first_week AND effective_week - 7 <= h.last_week THEN
+         CAST(COALESCE((SELECT sum(v) FROM t WHERE t.cd_mode_come = c.cd_mode_come
+                        AND t.SEMANA BETWEEN effective_week - 28 AND effective_week - 7), 0) AS BIGINT) END AS orders_before,
+       CASE WHEN effective_week >= h.first_week AND effective_week + 21 <= h.last_week THEN
+         CAST(COALESCE((SELECT sum(v) FROM t WHERE t.cd_mode_come = c.cd_mode_come
+                        AND t.SEMANA BETWEEN effective_week AND effective_week + 21), 0) AS BIGINT) END AS orders_after
+FROM c, (SELECT min(SEMANA) AS first_week, max(SEMANA) AS last_week FROM t) h
 """

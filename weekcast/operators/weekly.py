@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions.dates import (as_date, date_lit, is_monday_midnight, timestamp_lit,
@@ -42,6 +42,12 @@ def weekly_sales(orders: DataFrame, since: dt.date | str = SALES_SINCE) -> DataF
     )
 
 
+def mean_weekly_sales(sales: DataFrame) -> DataFrame:
+    """Each weekly sales row with ``VENTAS_0``, the mean sales of its week and model over all code combinations."""
+    mean = F.avg("VENTAS").over(Window.partitionBy(WEEK, MODEL))
+    return sales.select(*SALES_KEYS, mean.alias("VENTAS_0"))
+
+
 def weekly_quotes(quotes: DataFrame) -> DataFrame:
     """Quote rows per week and model over the whole history; other codes are ignored."""
     return (

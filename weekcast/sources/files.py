@@ -49,7 +49,8 @@ def _conform(table: pa.Table, schema: pa.Schema, source: str) -> pa.Table:
     missing = [f.name for f in schema if f.name not in table.column_names]
     if missing:
         raise ValueError(f"{source} lacks declared column(s) {missing}")
-    cols = [table.column(f.name).cast(f.type) for f in schema]
+    # Only times may lose precision: what lies below a microsecond is cut off.
+    cols = [table.column(f.name).cast(f.type, safe=not pa.types.is_timestamp(f.type)) for f in schema]
     return pa.Table.from_arrays(cols, schema=schema)
 
 
@@ -109,6 +110,10 @@ class FileVersions:
         self.fs.write_text(f"{path}/_SUCCESS", "")
 
 
+# Version folders that this process has exported, by export folder.
+_EXPORTED: dict[str, list[str]] = {}
+
+
 def write_feather_files(df: DataFrame, root: str, timestamp_unit: str = "us") -> str:
     """Write ``df`` as Feather files, one per non-empty partition, into a new version under ``root``.
 
@@ -139,9 +144,12 @@ def write_feather_files(df: DataFrame, root: str, timestamp_unit: str = "us") ->
             yield pa.RecordBatch.from_pydict({"file": [final], "rows": [table.num_rows]})
 
     ship_packages(spark, "weekcast")
-    written = df.mapInArrow(write, "file string, rows long").collect()
-    del written
+    df.mapInArrow(write, "file string, rows long").collect()
     versions.commit(target)
+    # Earlier exports of this process give way; folders that others made are left alone.
+    for old in _EXPORTED.pop(root, []):
+        versions.fs.delete(old)
+    _EXPORTED[root] = [target]
     return target
 
 

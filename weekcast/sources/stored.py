@@ -38,6 +38,10 @@ class Paths:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def is_folder(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
     def children(self, path: str) -> list[str]:
         p, fs = self._fs(path)
         if not fs.exists(p):

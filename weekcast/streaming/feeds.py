@@ -1,7 +1,7 @@
 """Streaming jobs over the order, quote and stock feeds.
 
 Sources are folders (or file globs) of Parquet files with the inputs' declared
-schemas; files are taken in name order, ``max_files`` per micro-batch.  Every
+schemas; Spark takes files by modification time, ``max_files`` per micro-batch.  Every
 job keeps its progress and state in a checkpoint folder, so it can be stopped
 and restarted without losing or double-counting rows.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from weekcast.functions.dates import date_lit, is_monday_midnight, timestamp_lit, week_of
 from weekcast.session import ship_packages
-from weekcast.operators.quality import DOUBLE_SUBMISSION_SECONDS, ORDER_COLUMNS, QUOTE_CONTENT
+from weekcast.operators.quality import DOUBLE_SUBMISSION_SECONDS, ORDER_COLUMNS, QUOTE_CONTENT, row_fingerprint
 from weekcast.operators.weekly import AVAILABILITY_SINCE, SALES_SINCE, zero_if_missing
+from weekcast.sources.stored import Paths
 from weekcast.sources.tables import (ATTRIBUTES, MODEL, ORDERS_SCHEMA, QUOTES_SCHEMA, SALES_KEYS,
                                      STOCK_SCHEMA, WEEK)
 from weekcast.streaming.upsert import run_upsert_stream
@@ -86,32 +88,53 @@ def stock_by_week_stream(spark: SparkSession, source: str, root: str, max_files:
     return run_upsert_stream(spark, agg, [WEEK, MODEL], f"{root}/table", f"{root}/checkpoint")
 
 
+def _committed(spark: SparkSession, folder: str) -> list[str]:
+    fs = Paths(spark)
+    return [f"{folder}/{name}" for name in fs.children(folder) if fs.exists(f"{folder}/{name}/_SUCCESS")]
+
+
 def order_dedup_stream(spark: SparkSession, source: str, root: str, max_files: int = 1,
-                       lateness: str = "7 days", pattern: str = "*.parquet") -> DataFrame:
-    """Drop exact re-deliveries from an order feed read in load order; append the rest to ``root``/table.
+                       pattern: str = "*.parquet") -> DataFrame:
+    """Drop exact re-deliveries from an order feed; add the rest to ``root``/table.
 
-    A re-delivery repeats every column, its load time included, so the load
-    time bounds the state: once the watermark passes a load time, no copy of
-    those rows can still arrive in a feed read in load order.
+    Rows may come in any order: each micro-batch is compared with what is stored, so
+    no late row is lost.  A re-delivery repeats the load time too, so only the stored
+    rows of the batch's load months are read, and of those only a fingerprint.  A batch
+    that runs again after a failure finds its rows stored and adds nothing.
     """
-    orders = read_feed(spark, source, ORDERS_SCHEMA, max_files, pattern).withColumn("_loaded", event_time("fe_carga"))
-    deduped = (orders.withWatermark("_loaded", lateness).dropDuplicates([*ORDER_COLUMNS, "_loaded"])
-               .select(*ORDER_COLUMNS))
-    query = (deduped.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start(f"{root}/table"))
+    table = f"{root}/table"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("load_month", F.date_format("fe_carga", "yyyyMM")).withColumn(
+            "fingerprint", row_fingerprint(ORDER_COLUMNS)).dropDuplicates(["load_month", "fingerprint"]).persist()
+        months = [r.load_month for r in rows.select("load_month").distinct().collect()]
+        stored = _committed(spark, table)
+        if stored:
+            known = spark.read.option("basePath", table).parquet(*stored).where(
+                F.col("load_month").isin([m for m in months if m]) | F.col("load_month").isNull())
+            new = rows.join(known.select("fingerprint"), "fingerprint", "left_anti")
+        else:
+            new = rows
+        new.hint("rebalance", "load_month").write.partitionBy("load_month").parquet(f"{table}/batch={batch_id}-{uuid.uuid4().hex[:8]}")
+        rows.unpersist()
+
+    query = (read_feed(spark, source, ORDERS_SCHEMA, max_files, pattern).writeStream.foreachBatch(append)
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(ORDERS_SCHEMA).parquet(f"{root}/table")
+    stored = _committed(spark, table)
+    if not stored:
+        return spark.createDataFrame([], ORDERS_SCHEMA)
+    return spark.read.option("basePath", table).parquet(*stored).select(*ORDER_COLUMNS)
 
 
 DOUBLE_SUBMISSION_SCHEMA = StructType([StructField("quote_id", LongType()),
                                        StructField("earlier_quote_id", LongType()),
                                        StructField("seconds_apart", DoubleType())])
-# Per model: the latest (time, quote number) of each content seen in the last window.
+# Per group: the latest (time, quote number) of each content seen in the last window.
 _RECENT = StructType([StructField("contents", ArrayType(StringType())),
                       StructField("last_us", ArrayType(LongType())),
                       StructField("last_id", ArrayType(LongType()))])
-_CONTENT_REST = [c for c in QUOTE_CONTENT if c != MODEL]
+CONTENT_GROUPS = 64
 
 
 def _flag_repeats(window_seconds: int):
@@ -122,7 +145,7 @@ def _flag_repeats(window_seconds: int):
             state.remove()
             return
         pdf = pd.concat(list(batches), ignore_index=True)
-        content = pdf[_CONTENT_REST].astype(object).where(pdf[_CONTENT_REST].notna(), None)
+        content = pdf[QUOTE_CONTENT].astype(object).where(pdf[QUOTE_CONTENT].notna(), None)
         seen = pd.DataFrame({
             "_content": [json.dumps(list(r)) for r in content.itertuples(index=False, name=None)],
             "_us": pdf["fe_grab_pros"].astype("datetime64[us]").astype("int64").to_numpy(),
@@ -159,17 +182,17 @@ def quote_double_submission_stream(spark: SparkSession, source: str, root: str,
                                    lateness: str = "10 minutes", pattern: str = "*.parquet") -> DataFrame:
     """Flag quotes repeated within ``window_seconds`` as a quote feed read in time order streams.
 
-    Quotes are grouped by model, so each micro-batch makes one Python call per
-    model; state per model holds, for each content seen in the last window, its
-    latest (time, quote number), and times out once the watermark passes it by
-    the window, so state stays bounded by the quotes of the last few minutes.
+    Quotes are grouped by a hash of their content, which spreads a hot model over all
+    ``CONTENT_GROUPS`` groups; state per group holds, for each content seen in the last
+    window, its latest (time, quote number), and times out once the watermark passes it
+    by the window, so state stays bounded by the quotes of the last few minutes.
     """
     ship_packages(spark, "weekcast")
     quotes = read_feed(spark, source, QUOTES_SCHEMA, max_files, pattern).withColumn(
-        "_recorded", event_time("fe_grab_pros"))
+        "_recorded", event_time("fe_grab_pros")).withColumn("_group", F.pmod(F.hash(*QUOTE_CONTENT), F.lit(CONTENT_GROUPS)))
     flagged = (
         quotes.withWatermark("_recorded", lateness)
-        .groupBy(MODEL)
+        .groupBy("_group")
         .applyInPandasWithState(_flag_repeats(window_seconds), DOUBLE_SUBMISSION_SCHEMA, _RECENT,
                                 "append", GroupStateTimeout.EventTimeTimeout)
     )

@@ -37,7 +37,9 @@ def run_upsert_stream(spark: SparkSession, aggregated: DataFrame, keys: list[str
     table = VersionedTable(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read twice: for its keys and for its rows
         upsert_keys(table, batch, keys, batch_id)
+        batch.unpersist()
 
     writer = (aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(merge))
@@ -47,6 +49,3 @@ def run_upsert_stream(spark: SparkSession, aggregated: DataFrame, keys: list[str
         return table
     return writer.trigger(processingTime=processing_time or "1 minute").start()
 
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
