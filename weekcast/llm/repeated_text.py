@@ -7,7 +7,8 @@ suffixes that start at anchors, one in about a hundred, and of those only the on
 ``GRAM`` bytes occur twice at all.
 
 Tasks sort their suffixes into runs and send them front-coded: each as the length of the
-prefix it shares with the one before, and the rest.  The receiving task merges the runs
+prefix it shares with the one before, and the rest.  A suffix's first ``GRAM`` bytes go as
+their 64-bit hash, and each run is compressed.  The receiving task merges the runs
 with a loser tree that knows these lengths and never compares a known prefix again.  The
 merged order says which anchors agree in how many bytes to the right; the sorted texts to
 their left say the same for that side.  A string is repeated when two anchors agree far
@@ -36,6 +37,7 @@ GRAM = 200
 RUN_BYTES = 64 << 20
 PART_ANCHORS = 40_000
 FILTER_BITS = 26
+HASH_BYTES = 8
 
 
 def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -137,12 +139,21 @@ class LoserTree:
             self.winner = i
 
 
-RUN = "part int, shared array<int>, tails array<binary>, lefts array<binary>, key array<long>, anchor array<long>, after array<int>, done array<struct<key: long, start: long, after: long>>"
+RUN = ("part int, shared array<int>, tail_sizes array<int>, left_sizes array<int>, packed binary, key array<long>, anchor array<long>, "
+       "done array<struct<key: long, start: long, after: long>>")
 
 
-def front_coded_runs(entries: list[tuple], parts: int, length: int) -> Iterator[dict]:
+def _packed(run: dict) -> dict:
+    """``run`` with its strings in one compressed piece."""
+    tails, lefts = run.pop("tails"), run.pop("lefts")
+    return run | {"tail_sizes": [len(t) for t in tails], "left_sizes": [len(t) for t in lefts],
+                  "packed": pa.compress(b"".join(tails + lefts), "zstd", asbytes=True)}
+
+
+def front_coded_runs(entries: list[tuple], parts: int, gram: int) -> Iterator[dict]:
     """Sorted, front-coded runs, one for each part, of (hash, right, left, key, anchor) entries.
 
+    ``right`` is the hash and what follows the ``gram`` bytes that it stands for.
     Entries that agree on everything are repeated for certain: one of them goes along for
     comparison, without a key, and the places of all are listed as ``done``.
     """
@@ -150,36 +161,39 @@ def front_coded_runs(entries: list[tuple], parts: int, length: int) -> Iterator[
     run: dict = {}
     k = 0
     while k < len(entries):
-        gram, right, left, key, anchor = entries[k]
+        name, right, left, key, anchor = entries[k]
         same = k + 1
-        while same < len(entries) and entries[same][:3] == (gram, right, left):
+        while same < len(entries) and entries[same][:3] == (name, right, left):
             same += 1
-        if run.get("part") != gram % parts:
+        if run.get("part") != name % parts:
             if run:
-                yield run
-            run, before = {"part": gram % parts} | {c: [] for c in ("shared", "tails", "lefts", "key", "anchor", "after", "done")}, b""
+                yield _packed(run)
+            run, before = {"part": name % parts} | {c: [] for c in ("shared", "tails", "lefts", "key", "anchor", "done")}, b""
         if same - k > 1:
-            run["done"] += [{"key": e[3], "start": e[4] - len(left), "after": e[4] + len(right)} for e in entries[k:same]]
+            run["done"] += [{"key": e[3], "start": e[4] - len(left), "after": e[4] + gram + len(right) - HASH_BYTES} for e in entries[k:same]]
             key = None
         n = agree(before, right)
-        for column, value in (("shared", n), ("tails", right[n:]), ("lefts", left), ("key", key), ("anchor", anchor), ("after", len(right))):
+        for column, value in (("shared", n), ("tails", right[n:]), ("lefts", left), ("key", key), ("anchor", anchor)):
             run[column].append(value)
         before, k = right, same
     if run:
-        yield run
+        yield _packed(run)
 
 
 def _decode(run: dict) -> Iterator[tuple[int, bytes, tuple]]:
-    before = b""
-    for n, tail, *rest in zip(*(run[c] for c in ("shared", "tails", "lefts", "key", "anchor")), strict=True):
-        before = before[:n] + tail
-        yield n, before, tuple(rest)
+    before, tail_at, left_at = b"", 0, sum(run["tail_sizes"])
+    strings = pa.decompress(run["packed"], left_at + sum(run["left_sizes"]), "zstd", asbytes=True)
+    for n, tail, left, key, anchor in zip(*(run[c] for c in ("shared", "tail_sizes", "left_sizes", "key", "anchor")), strict=True):
+        before = before[:n] + strings[tail_at:tail_at + tail]
+        yield n, before, (strings[left_at:left_at + left], key, anchor)
+        tail_at, left_at = tail_at + tail, left_at + left
 
 
 def repeated_in_runs(runs: list[dict], length: int, gram: int) -> list[tuple[int, int, int]]:
     """(key, start, after) of the stretches covered by repeated strings, from the runs of one part."""
     found = [(d["key"], d["start"], d["after"]) for run in runs for d in run["done"]]
-    merged = [(shared, len(right), *tag) for shared, right, tag in LoserTree([_decode(r) for r in runs])]
+    hidden = gram - HASH_BYTES  # what a hash is shorter than its bytes
+    merged = [(shared + hidden if shared >= HASH_BYTES else 0, len(right) + hidden, *tag) for shared, right, tag in LoserTree([_decode(r) for r in runs])]
     if len(merged) < 2:
         return found
     right_shared = np.array([m[0] for m in merged])
@@ -228,7 +242,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, gram: int = GRAM)
         size = 0
 
         def runs() -> Iterator[pa.RecordBatch]:
-            for run in front_coded_runs(entries, parts, length):
+            for run in front_coded_runs(entries, parts, gram):
                 yield pa.RecordBatch.from_pylist([run], schema)
 
         for batch in batches:
@@ -240,7 +254,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, gram: int = GRAM)
                 whole = data.tobytes()
                 places = (hashes[hit], anchor[hit], first[hit], last[hit] + length, keys[row + text[hit]], anchor[hit] - offsets[text[hit]])
                 for h, p, a, b, key, at in zip(*(x.tolist() for x in places), strict=True):
-                    entries.append((h, whole[p:b], whole[a:p], key, at))
+                    entries.append((h, h.to_bytes(HASH_BYTES) + whole[p + gram:b], whole[a:p], key, at))
                     size += b - a
                 if size > RUN_BYTES:
                     yield from runs()
@@ -251,10 +265,10 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, gram: int = GRAM)
         found = repeated_in_runs(part.to_pylist(), length, gram)
         return pa.table({n: pa.array([f[i] for f in found], pa.int64()) for i, n in enumerate(("key", "start", "after"))})
 
-    ints, binaries = pa.list_(pa.int32()), pa.list_(pa.binary())
+    ints = pa.list_(pa.int32())
     place = pa.struct([("key", pa.int64()), ("start", pa.int64()), ("after", pa.int64())])
-    schema = pa.schema([("part", pa.int32()), ("shared", ints), ("tails", binaries), ("lefts", binaries), ("key", pa.list_(pa.int64())),
-                        ("anchor", pa.list_(pa.int64())), ("after", ints), ("done", pa.list_(place))])
+    schema = pa.schema([("part", pa.int32()), ("shared", ints), ("tail_sizes", ints), ("left_sizes", ints), ("packed", pa.binary()),
+                        ("key", pa.list_(pa.int64())), ("anchor", pa.list_(pa.int64())), ("done", pa.list_(place))])
     return map_batches(docs, sort, RUN).groupBy("part").applyInArrow(merge, "key long, start long, after long").distinct()
 
 
