@@ -44,6 +44,22 @@ def test_near_duplicate_groups(spark):
         assert sorted(map(tuple, got), key=str) == sorted(smallest_reachable(rows, size, similarity), key=str)
 
 
+def test_rare_shingles_bring_all_similar_sets_together(spark):
+    rng = np.random.default_rng(3)
+    base = rng.integers(-2**63, 2**63, 120)
+    sets = [set(base.tolist()) for _ in range(40)]
+    for i, s in enumerate(sets):
+        for x in rng.choice(base, i % 14, replace=False).tolist():
+            s.remove(x)
+            s.add(x + i % 3)  # some changes are shared between sets
+    rows = [(i, sorted(s), i % 5) for i, s in enumerate(sets)]
+    pairs = near_duplicates._prefix_pairs(spark.createDataFrame(rows, "class long, set array<long>, group long"), 85).collect()
+    similar = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2)
+               if a % 5 != b % 5 and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert similar and similar <= set(map(tuple, pairs))
+    assert len(pairs) < sum(a % 5 != b % 5 for a, b in itertools.combinations(range(len(sets)), 2))
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(odd_rows(), DOCS).withColumn("tmp_id", F.lit("mine"))
     left = near_duplicates.drop_near_duplicates(docs)

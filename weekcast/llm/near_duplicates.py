@@ -37,6 +37,7 @@ SIMILARITY = 80
 SIDE_KEYS = 8
 KEY_HASHES = 2
 FILTER_BITS = 24
+PARITY_WORDS = 8
 _SEEDS = np.random.default_rng(17).integers(1, 2**63, (2, 2 * SIDE_KEYS * KEY_HASHES), dtype=np.uint64)
 
 
@@ -148,19 +149,28 @@ def _prefix_pairs(sets: DataFrame, similarity: int) -> DataFrame:
     With all shingles in one order, rarest first, two sets can only be similar if they
     share one of their first few: as many as they may differ in, and one more.  A copy
     with many edits of its own starts with shingles that nobody else has.
+
+    Two sets differ at least in the shingles that nobody else has, and in one more for
+    each bit that differs between the parities of their other shingles.  Pairs for which
+    that is too much already are never made.
     """
     shingles = sets.select("class", "group", F.size("set").alias("n"), F.explode("set").alias("shingle")).checkpoint()
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
     own = Window.partitionBy("class")
     alone = F.col("n") - F.count("*").over(own)
     place = alone + F.row_number().over(own.orderBy("times", "shingle"))
-    prefix = shingles.join(shared, "shingle").withColumn("place", place).where(
-        F.col("place") <= F.col("n") - F.ceil(similarity * F.col("n") / 100) + 1).select("shingle", "class", "group", "n", "place").checkpoint()
-    other = prefix.toDF("shingle", "b", "b_group", "b_n", "b_place")
+    word, bit = F.shiftright("shingle", 6).bitwiseAND(PARITY_WORDS - 1), F.expr("shiftleft(1L, cast(shingle & 63 as int))")
+    parity = F.array(*(F.bit_xor(F.when(word == i, bit).otherwise(0)).over(own) for i in range(PARITY_WORDS)))
+    prefix = shingles.join(shared, "shingle").withColumns({"place": place, "alone": alone, "parity": parity}).where(
+        F.col("place") <= F.col("n") - F.ceil(similarity * F.col("n") / 100) + 1).select(
+        "shingle", "class", "group", "n", "place", "alone", "parity").checkpoint()
+    other = prefix.toDF("shingle", "b", "b_group", "b_n", "b_place", "b_alone", "b_parity")
     # From their first common shingle on, both must have enough left to share.
     most = 1 + F.least(F.col("n") - F.col("place"), F.col("b_n") - F.col("b_place"))
     enough = (100 + similarity) * most >= similarity * (F.col("n") + F.col("b_n"))
-    return prefix.join(other, "shingle").where((F.col("class") < F.col("b")) & (F.col("group") != F.col("b_group")) & enough).select(
+    differ = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("b_parity")[i])) for i in range(PARITY_WORDS)), F.col("alone") + F.col("b_alone"))
+    close = (100 + similarity) * differ <= (100 - similarity) * (F.col("n") + F.col("b_n"))
+    return prefix.join(other, "shingle").where((F.col("class") < F.col("b")) & (F.col("group") != F.col("b_group")) & enough & close).select(
         F.col("class").alias("a"), "b").distinct()
 
 
