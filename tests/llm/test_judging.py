@@ -53,15 +53,28 @@ def test_held_out_toxic_texts_are_told_apart(labelled):
 def test_nearest_examples_equal_a_full_search(labelled):
     index = toxicity.build_index(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"), F.lit(True))
     rng, n = np.random.default_rng(3), len(index.ids)
-    dense = np.zeros((n, len(index.terms.names)))
-    for t, (entry, weight) in enumerate(zip(index.entry, index.weight, strict=True)):
-        dense[entry, t] = weight
-    for _ in range(50):
-        term = np.sort(rng.choice(len(index.terms.names), 3, replace=False))
-        weight, rest = rng.random(3) / 3, 0.5
-        cosine = dense[:, term] @ weight + rest * index.rest
+    begin = index.begin[index.cells]
+    dense = np.zeros((n, len(begin) - 1))
+    for t, (a, b) in enumerate(zip(begin[:-1], begin[1:], strict=True)):
+        dense[index.entry[a:b], t] = index.weight[a:b]
+    assert len(index.space.words) > 100 and np.allclose((dense**2).sum(1), 1)
+    for size in [3] * 50 + [40] * 50:
+        term = np.sort(rng.choice(dense.shape[1], size, replace=False))
+        weight = rng.random(size) / size
+        cosine = dense[:, term] @ weight
         least = np.sort(cosine)[-min(toxicity.NEIGHBOURS, n)]
-        assert set(index.nearest(term, weight, rest)[0]) == set(np.flatnonzero(cosine >= least - 1e-9))
+        assert set(index.nearest(term, weight)[0]) == set(np.flatnonzero((cosine >= least - 1e-9) & (cosine > 0)))
+
+
+def test_a_copy_of_a_toxic_example_is_found_without_telling_terms(spark):
+    """Every toxic text here has words of its own, so no term tells toxic texts apart."""
+    rows = [(i, " ".join(f"own{i}x{k}" for k in range(20)) + " " + prose(i, 20), int(i % 10 == 0)) for i in range(200)]
+    examples = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    index = toxicity.build_index(examples.select("doc_id", "text"), examples.select("doc_id", "toxic"), F.lit(True))
+    got = {r.doc_id: r for r in toxicity.score_toxicity(examples, index).collect()}
+    assert not any(r.toxic_terms for r in got.values())
+    assert all((r.toxicity >= 0.3) == bool(r.toxic) for r in got.values())
+    assert got[10].toxic_examples[0] == "10"
 
 
 def test_odd_texts_and_missing_labels(spark, labelled):

@@ -1,16 +1,17 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled documents are TF-IDF vectors over the words, and beginnings of words, that
-tell toxic text from other text; all their other words together are one more
-dimension, so a chance hit in a long text weighs little.  An inverted index keeps their postings in blocks with the largest
-weight per word and block, so a search opens blocks by falling upper bound and
-stops once no block can hold a nearer example: the nearest examples by cosine are
-found exactly.  Their labels vote, nearer ones with more weight, and the votes are
-tempered with the base rate.
+Texts are TF-IDF vectors over all their words.  Words, and beginnings of words, that
+tell toxic text from other text count once more, with a weight of their own; the
+vector of all words is damped to the logarithm of the text's length, so that a telling
+word isn't lost in a long text.  An inverted index keeps the examples' postings in
+blocks with the largest weight per word and block, so a search opens blocks by falling
+upper bound and stops once no block can hold a nearer example: the nearest examples by
+cosine are found exactly.  Their labels vote, nearer ones with more weight, and the
+votes are tempered with the base rate.
 
 Examples as near as the last one that counts all vote, so ties don't depend on
-order.  A text without any such word, also a null or empty one, scores the toxic
-share of the examples without one; without labels every score is 0.
+order.  A text that shares no word with any example, also a null or empty one, scores
+the toxic share of all examples; without labels every score is 0.
 """
 
 from __future__ import annotations
@@ -25,34 +26,46 @@ from pyspark.sql import functions as F
 
 from weekcast.llm.frames import add_columns, free_prefix, map_batches
 from weekcast.llm.labelled import SAMPLE_ROWS, labelled_sample
-from weekcast.llm.words import ALPHANUMERIC, Words, mix, per_text, signed, text_blocks
+from weekcast.llm.words import ALPHANUMERIC, Words, mix, signed, text_blocks
 
 MAX_TERMS = 1024
 BEGINNINGS = (4, 5, 6, 7, 8)  # bytes
 LEAST_G2 = 24.0  # chance gives a word this much about once in a million
 NEIGHBOURS = 25
 BLOCK = 64
+FIRST_BLOCKS = 8  # opened at once; then all others that may hold a nearer example
 PRIOR_VOTES = 0.5
 
 
 class Terms(NamedTuple):
-    """The telling words and beginnings of words by ascending hash, with their text and inverse document frequency."""
+    """The telling words and beginnings of words by ascending hash, with their text and weight.
+
+    The weight is the inverse document frequency times the square of how far the term
+    raises the toxic share, from 0 at the base rate to 1 where all texts with it are toxic.
+    """
 
     hashes: np.ndarray
     names: list[str]
-    idf: np.ndarray
+    weight: np.ndarray
+
+
+class Counts(NamedTuple):
+    """What the texts of a block hold: (text, telling term, times) and (text, word hash, times), both ascending."""
+
+    n_texts: int
+    telling: tuple[np.ndarray, np.ndarray, np.ndarray]
+    words: tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Vectors(NamedTuple):
-    """Sparse rows: terms ``term[first[i]:first[i + 1]]`` of text ``i``, ascending, and their weights; the whole row has unit length.
+    """Sparse rows of unit length: dimensions ``term[first[i]:first[i + 1]]`` of text ``i`` and their weights.
 
-    ``rest`` is the weight of all other words.
+    Words that no example has are left out, but count for the length.
     """
 
     first: np.ndarray
     term: np.ndarray
     weight: np.ndarray
-    rest: np.ndarray
 
 
 def features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -63,22 +76,47 @@ def features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield longer, words.hashes(most)[longer]
 
 
-def vectors(column: pa.Array, terms: Terms) -> Iterator[Vectors]:
-    """TF-IDF vectors of a column's texts over the telling terms, block by block."""
+def counts(column: pa.Array, terms: Terms) -> Iterator[Counts]:
+    """The telling terms and all words of a column's texts, block by block."""
     for _, data, offsets in text_blocks(column):
         words = Words(data, offsets, ALPHANUMERIC, lower=True)
-        text, cells, telling = words.text, [np.zeros(0, np.int64)], np.zeros(len(words), np.int64)
+        text, cells = words.text, [np.zeros(0, np.int64)]
         for word, hashes in features(words) if len(terms.hashes) else ():
             at = np.searchsorted(terms.hashes, hashes).clip(max=len(terms.hashes) - 1)
             hit = np.flatnonzero(terms.hashes[at] == hashes)
             cells.append(text[word[hit]] * MAX_TERMS + at[hit])
-            telling[word[hit]] = 1
         cell, times = np.unique(np.concatenate(cells), return_counts=True)
-        row, term = np.divmod(cell, MAX_TERMS)
-        weight = (1 + np.log(times)) * terms.idf[term]
-        rest = np.log1p(np.diff(words.first) - per_text(words, telling))
-        length = np.sqrt(np.bincount(row, weight**2, words.n_texts) + rest**2)
-        yield Vectors(np.searchsorted(row, np.arange(words.n_texts + 1)), term, weight / length[row], rest / np.maximum(length, 1e-9))
+        hashes = words.hashes()
+        order = np.lexsort((hashes, text))
+        hashes = hashes[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])  # ordered by text already
+        at = np.flatnonzero(new)
+        yield Counts(words.n_texts, (*np.divmod(cell, MAX_TERMS), times), (text[at], hashes[at], np.diff(np.append(at, len(order)))))
+
+
+class Space(NamedTuple):
+    """The dimensions of the vectors: the telling terms, then every word of the examples by ascending hash."""
+
+    terms: Terms
+    words: np.ndarray
+    idf: np.ndarray
+    unseen: float  # inverse document frequency of a word that no example has
+
+    def vectors(self, found: Counts) -> Vectors:
+        row, term, times = found.telling
+        telling = (1 + np.log(times)) * self.terms.weight[term]
+        text, hashes, times = found.words
+        at = np.searchsorted(self.words, hashes).clip(max=max(len(self.words) - 1, 0))
+        known = self.words[at] == hashes if len(self.words) else np.zeros(len(hashes), bool)
+        weight = (1 + np.log(times)) * np.where(known, self.idf[at] if len(self.words) else 0, self.unseen)
+        damped = np.log1p(np.bincount(text, times, found.n_texts))
+        weight *= (damped / np.sqrt(np.maximum(np.bincount(text, weight**2, found.n_texts), 1e-9)))[text]
+        length = np.sqrt(np.bincount(row, telling**2, found.n_texts) + damped**2)
+        rows = np.concatenate([row, text[known]])
+        order = np.argsort(rows, kind="stable")
+        return Vectors(np.searchsorted(rows[order], np.arange(found.n_texts + 1)), np.concatenate([term, len(self.terms.names) + at[known]])[order],
+                       (np.concatenate([telling, weight[known]]) / length[rows])[order])
 
 
 def telling_terms(examples: DataFrame) -> Terms:
@@ -111,7 +149,9 @@ def telling_terms(examples: DataFrame) -> Terms:
     best = counts.where(hits > toxic * share).withColumn("g2", g2).where(F.col("g2") >= LEAST_G2).orderBy(F.desc("g2"), "term").limit(2 * MAX_TERMS).collect()
     seen = _contexts(examples, {r.term for r in best})
     best = sorted([r for r in best if 2 * seen[r.term].contexts > r.n][:MAX_TERMS], key=lambda r: r.term % 2**64)
-    return Terms(np.array([r.term % 2**64 for r in best], np.uint64), [seen[r.term].name for r in best], np.array([np.log((1 + n) / (1 + r.n)) + 1 for r in best]))
+    raised = [(r.toxic / r.n - toxic / n) / (1 - toxic / n) for r in best]
+    return Terms(np.array([r.term % 2**64 for r in best], np.uint64), [seen[r.term].name for r in best],
+                 np.array([(np.log((1 + n) / (1 + r.n)) + 1) * up**2 for r, up in zip(best, raised, strict=True)]))
 
 
 def _contexts(examples: DataFrame, terms: set[int]) -> dict[int, Row]:
@@ -141,67 +181,91 @@ def _contexts(examples: DataFrame, terms: set[int]) -> dict[int, Row]:
     return {r.term: r for r in pairs.groupBy("term").agg(F.count("*").alias("contexts"), F.first("name").alias("name")).collect()}
 
 
+def _spans(first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """All numbers from each ``first`` up to its ``after``, one stretch behind the other."""
+    size = after - first
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class BlockMaxIndex:
-    """Labelled examples by term, in blocks of ``BLOCK`` with the largest weight of each term in each.
+    """Labelled examples by dimension, in blocks of ``BLOCK`` with the largest weight of each dimension in each.
 
-    Examples without telling terms are all alike; they are one entry of their own
-    that votes once for each of them.
+    ``entry`` and ``weight`` are the postings by dimension and entry.  Those of one
+    dimension in one block are a cell: postings ``begin[c]:begin[c + 1]``, in block
+    ``block[c]``, none above ``largest[c]``.  Dimension ``t`` has the cells
+    ``cells[t]:cells[t + 1]``.
     """
 
-    def __init__(self, terms: Terms, rows: list[tuple[np.ndarray, np.ndarray, float]], ids: list, labels: np.ndarray):
-        self.terms = terms
-        silent = np.array([not len(term) for term, _, _ in rows], bool)
+    def __init__(self, space: Space, rows: Vectors, ids: list, labels: np.ndarray):
+        self.space = space
         self.base = float(np.mean(labels)) if len(labels) else 0.0
-        self.silent = float((labels[silent].sum() + self.base) / (silent.sum() + 1))
-        self.silent_votes = int(silent.sum())
-        # Neighbours in a block share their first terms, which keeps its bounds low.
-        order = sorted(np.flatnonzero(~silent), key=lambda i: (rows[i][0].tolist(), rows[i][1].tolist(), i))
+        order = _alike(rows, len(space.terms.names), len(space.terms.names) + len(space.words))
         self.ids, self.toxic = [ids[i] for i in order], labels[order].astype(float)
-        self.rest = np.array([rows[i][2] for i in order])
         self.blocks = -(-len(order) // BLOCK)
-        self.largest = np.zeros((len(terms.names) + 1, self.blocks))
-        postings: list[list[tuple[int, float]]] = [[] for _ in terms.names]
-        for k, i in enumerate(order):
-            for t, w in zip(rows[i][0], rows[i][1], strict=True):
-                postings[t].append((k, w))
-                self.largest[t, k // BLOCK] = max(self.largest[t, k // BLOCK], w)
-            self.largest[-1, k // BLOCK] = max(self.largest[-1, k // BLOCK], rows[i][2])
-        self.entry = [np.array([k for k, _ in p], np.int64) for p in postings]
-        self.weight = [np.array([w for _, w in p]) for p in postings]
-        self.begin = [np.searchsorted(e, np.arange(self.blocks + 1) * BLOCK) for e in self.entry]
-
-    def nearest(self, term: np.ndarray, weight: np.ndarray, rest: float) -> tuple[np.ndarray, np.ndarray]:
-        """Entries and cosines of the nearest ``NEIGHBOURS`` examples with telling terms, and of their ties, nearest first."""
-        bounds = weight @ self.largest[term] + rest * self.largest[-1]
-        entry, cosine, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] < least - 1e-9:
-                break
-            score = rest * self.rest[b * BLOCK:(b + 1) * BLOCK]
-            for t, w in zip(term, weight, strict=True):
-                part = slice(self.begin[t][b], self.begin[t][b + 1])
-                score[self.entry[t][part] - b * BLOCK] += w * self.weight[t][part]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        entry = np.repeat(place, np.diff(rows.first))
+        by = np.lexsort((entry, rows.term))
+        term, self.entry, self.weight = rows.term[by], entry[by].astype(np.int32), rows.weight[by].astype(np.float32)
+        cell = term * self.blocks + self.entry // BLOCK
+        begin = np.flatnonzero(np.diff(cell, prepend=-1))
+        self.begin = np.append(begin, len(cell)).astype(np.int32)
+        self.block = (self.entry[begin] // BLOCK).astype(np.int32)
+        self.largest = np.maximum.reduceat(self.weight, begin) if len(begin) else self.weight
+        self.cells = np.searchsorted(term[begin], np.arange(len(space.terms.names) + len(space.words) + 1))
+
+    def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Entries and cosines of the nearest ``NEIGHBOURS`` examples that share a dimension, and of their ties, nearest first."""
+        cell, by_cell = _spans(self.cells[term], self.cells[term + 1]), np.repeat(weight, self.cells[term + 1] - self.cells[term])
+        block = self.block[cell]
+        bounds = np.bincount(block, by_cell * self.largest[cell], self.blocks)
+        falling = np.argsort(-bounds, kind="stable")
+        entry, cosine, least, done, step = np.zeros(0, np.int64), np.zeros(0), 0.0, 0, FIRST_BLOCKS
+        while done < self.blocks and bounds[falling[done]] >= least - 1e-9 and bounds[falling[done]] > 0:
+            opened = np.zeros(self.blocks, bool)
+            opened[falling[done:done + step]] = True
+            opened &= bounds >= least - 1e-9
+            done, step = done + step, self.blocks
+            if 4 * opened.sum() > self.blocks:  # whole dimensions are read faster than many single cells
+                first, after, by = self.begin[self.cells[term]], self.begin[self.cells[term + 1]], weight
+            else:
+                hit = np.flatnonzero(opened[block])
+                first, after, by = self.begin[cell[hit]], self.begin[cell[hit] + 1], by_cell[hit]
+            at = _spans(first, after)
+            score = np.bincount(self.entry[at], np.repeat(by, after - first) * self.weight[at], len(self.ids))
             near = np.flatnonzero(score >= least - 1e-9)
-            entry, cosine = np.append(entry, near + b * BLOCK), np.append(cosine, score[near])
+            near = near[(score[near] > 0) & opened[near // BLOCK]]
+            entry, cosine = np.append(entry, near), np.append(cosine, score[near])
             if len(entry) > NEIGHBOURS:
                 least = np.partition(cosine, -NEIGHBOURS)[-NEIGHBOURS]
                 entry, cosine = entry[cosine >= least - 1e-9], cosine[cosine >= least - 1e-9]
         order = np.lexsort((entry, -cosine))
         return entry[order], cosine[order]
 
-    def score(self, term: np.ndarray, weight: np.ndarray, rest: float) -> tuple[float, list]:
+    def score(self, term: np.ndarray, weight: np.ndarray) -> tuple[float, list]:
         """Toxicity from 0 to 1, and the ids of up to three of the nearest toxic examples."""
-        if not len(term):
-            return self.silent, []
-        entry, cosine = self.nearest(term, weight, rest)
-        # Examples without telling terms lie at cosine ``rest``; they take the places that nearer ones leave.
-        near = cosine > rest
-        entry, cosine = entry[near], cosine[near]
-        left = min(self.silent_votes, max(0, NEIGHBOURS - len(entry)))
-        votes = np.append(1 / (1.01 - np.minimum(cosine, 1)), left / (1.01 - min(rest, 1)))
-        toxic = np.append(self.toxic[entry], self.silent)
-        prior = PRIOR_VOTES * votes.sum() / max(len(entry) + left, 1)
-        return float((votes @ toxic + prior * self.base) / (votes.sum() + prior)), [self.ids[e] for e in entry[self.toxic[entry] > 0][:3]]
+        entry, cosine = self.nearest(term, weight)
+        if not len(entry):
+            return self.base, []
+        votes = 1 / (1.01 - np.minimum(cosine, 1))
+        prior = PRIOR_VOTES * votes.mean()
+        return float((votes @ self.toxic[entry] + prior * self.base) / (votes.sum() + prior)), [self.ids[e] for e in entry[self.toxic[entry] > 0][:3]]
+
+
+def _alike(rows: Vectors, telling: int, dimensions: int) -> np.ndarray:
+    """An order of the rows that puts like ones into one block, which keeps its bounds low: by telling terms, then by common words."""
+    n = len(rows.first) - 1
+    row = np.repeat(np.arange(n), np.diff(rows.first))
+    often = np.bincount(rows.term, minlength=dimensions)
+    often[:telling] = 0
+    keys = []
+    for t in np.argsort(-often, kind="stable")[:16]:
+        has = np.zeros(n, bool)
+        has[row[rows.term == t]] = True
+        keys.append(has)
+    first = np.full(n, telling)
+    np.minimum.at(first, row, np.minimum(rows.term, telling))
+    return np.lexsort((*keys[::-1], first))
 
 
 def build_index(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = SAMPLE_ROWS, text: str = "text") -> BlockMaxIndex:
@@ -210,17 +274,30 @@ def build_index(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows:
     terms = telling_terms(examples)
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        rows = [row for block in vectors(batch.column("text"), terms) for row in _rows(block)]
-        return {"term": pa.array([r[0] for r in rows], pa.list_(pa.int64())), "weight": pa.array([r[1] for r in rows], pa.list_(pa.float64())),
-                "rest": pa.array([r[2] for r in rows], pa.float64())}
+        blocks = list(counts(batch.column("text"), terms))
+        return {name: pa.chunked_array([_lists(getattr(block, part), block.n_texts, value) for block in blocks], pa.list_(kind)).combine_chunks()
+                for name, part, value, kind in COUNTED}
+
+    found = add_columns(examples, compute, "term array<long>, term_n array<int>, word array<long>, word_n array<int>", keep=["id", "label"]).orderBy("id", "label").toArrow().combine_chunks()
+    n = len(found)
+    column = {name: found[name].combine_chunks() for name, *_ in COUNTED}
+    flat = {name: values.flatten().to_numpy() for name, values in column.items()}
+    text_of = {name: np.repeat(np.arange(n), values.value_lengths().to_numpy()) for name, values in column.items()}
+    hashes = flat["word"].view(np.uint64)
+    words, seen = np.unique(hashes, return_counts=True)
+    space = Space(terms, words, np.log((1 + n) / (1 + seen)) + 1, float(np.log(1 + n)) + 1)
+    rows = space.vectors(Counts(n, (text_of["term"], flat["term"], flat["term_n"]), (text_of["word"], hashes, flat["word_n"])))
+    return BlockMaxIndex(space, rows, found["id"].to_pylist(), found["label"].to_numpy())
+
 
-    found = add_columns(examples, compute, "term array<long>, weight array<double>, rest double", keep=["id", "label"]).orderBy("id", "label").toArrow()
-    rows = [(np.array(r["term"], np.int64), np.array(r["weight"], float), r["rest"]) for r in found.select(["term", "weight", "rest"]).to_pylist()]
-    return BlockMaxIndex(terms, rows, found["id"].to_pylist(), found["label"].to_numpy())
+# Columns that carry counts to the index: name, field of Counts, its part, and type.
+COUNTED = [("term", "telling", 1, pa.int64()), ("term_n", "telling", 2, pa.int32()), ("word", "words", 1, pa.int64()), ("word_n", "words", 2, pa.int32())]
 
 
-def _rows(block: Vectors) -> list[tuple[np.ndarray, np.ndarray, float]]:
-    return [(block.term[a:b], block.weight[a:b], r) for a, b, r in zip(block.first[:-1], block.first[1:], block.rest.tolist(), strict=True)]
+def _lists(found: tuple[np.ndarray, ...], n_texts: int, part: int) -> pa.Array:
+    """One part of the counts as a list for each text."""
+    values = signed(found[part]) if found[part].dtype == np.uint64 else found[part]
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(found[0], np.arange(n_texts + 1)), pa.int32()), pa.array(values, pa.int64() if part == 1 else pa.int32()))
 
 
 def score_toxicity(docs: DataFrame, index: BlockMaxIndex, text: str = "text", prefix: str = "", keep: list[str] | None = None) -> DataFrame:
@@ -230,12 +307,15 @@ def score_toxicity(docs: DataFrame, index: BlockMaxIndex, text: str = "text", pr
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         index = shipped.value
-        rows = [row for block in vectors(batch.column(text), index.terms) for row in _rows(block)]
-        found = [index.score(*row) for row in rows]
-        return dict(zip(names, (
-            pa.array([score for score, _ in found], pa.float64()),
-            pa.array([[index.terms.names[t] for t in term] for term, _, _ in rows], pa.list_(pa.string())),
-            pa.array([[str(e) for e in near] for _, near in found], pa.list_(pa.string()))), strict=True))
+        terms, scores, telling, near = index.space.terms, [], [], []
+        for found in counts(batch.column(text), terms):
+            rows = index.space.vectors(found)
+            for a, b in zip(rows.first[:-1], rows.first[1:], strict=True):
+                score, examples = index.score(rows.term[a:b], rows.weight[a:b])
+                scores.append(score)
+                near.append([str(e) for e in examples])
+                telling.append([terms.names[t] for t in rows.term[a:b][rows.term[a:b] < len(terms.names)]])
+        return dict(zip(names, (pa.array(scores, pa.float64()), pa.array(telling, pa.list_(pa.string())), pa.array(near, pa.list_(pa.string()))), strict=True))
 
     return add_columns(docs, compute, "`{}` double, `{}` array<string>, `{}` array<string>".format(*names), keep)
 
