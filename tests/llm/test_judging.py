@@ -125,6 +125,13 @@ def test_terms_that_reveal_someone_are_masked_and_others_stay(spark):
     assert all(clean[i] == t for i, t in rows if i >= 100)
 
 
+def test_a_fixed_phrase_in_different_documents_is_evidence(spark):
+    rows = [(i, f"{prose(i, 30)} Quibblethorne q.thorne@mail.example.com wrote {prose(i + 900, 30)}") for i in range(4)]
+    rows += [(100 + i, f"{prose(i + 100, 60)} wrote") for i in range(200)]
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert all(clean[i] == t.replace("Quibblethorne", "").replace("q.thorne@mail.example.com", "[EMAIL]") for i, t in rows)
+
+
 def test_masking_keeps_rows_columns_and_nulls(spark):
     docs = spark.createDataFrame(odd_rows(), DOCS)
     assert sorted(map(str, disclosure.sanitise(docs).collect())) == sorted(map(str, docs.collect()))

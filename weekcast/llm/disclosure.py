@@ -5,10 +5,11 @@ are the protected entities.  Removing them isn't enough where other words keep
 company with one of them alone, as a name does with its owner's address.  How much a
 term reveals is measured on the corpus: the pointwise mutual information of term and
 entity, as a share of all the information the entity holds.  From ``GENERALISE`` on a
-term is replaced by its kind, from ``REMOVE`` on it is removed.
+term is replaced by its kind, from ``REMOVE`` on it is removed, in all texts that hold an entity.
 
-Only different surroundings count as evidence, so copies of one document prove
-nothing.  Everything is built from DataFrame functions.
+Entities, terms and pairs are all counted in whole documents.  Copies and most near
+copies share one count, so they prove nothing.  A term that meets an entity in a single
+document proves nothing either.  Everything is built from DataFrame functions.
 
 Null and empty texts hold nothing.  Positions are code points, ends exclusive.  Rows
 are searched one by one; repeated rows get the same spans.
@@ -41,17 +42,18 @@ _HINTS = {
     "phone": lambda text: text.contains("+"),
 }
 
-NEIGHBOURHOOD = 100  # code points on either side of an entity
-LEAST_CONTEXTS = 3
+WORD = r"[\p{L}\p{N}]++"
+ORIGINS = ("x", "y", "z")
+PRIOR = 0.5  # documents at the base rate that temper what a term's own documents show
 GENERALISE = 0.8
 REMOVE = 0.95
 SPAN = "array<struct<kind: string, start: int, end: int, value: string>>"
 
 
-def find_spans(text: Column, pattern: str, kind: str) -> Column:
+def find_spans(text: Column, pattern: str | Column, kind: str) -> Column:
     """Leftmost non-overlapping matches as an array of (kind, start, end, value)."""
     # Each match with the length of the gap before it; the gap after the last one has no match.
-    found = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
+    found = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, F.lit(pattern), -1),
                        lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
@@ -96,46 +98,71 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*map(spans, PATTERNS))
 
 
-def neighbour_terms(marked: DataFrame) -> DataFrame:
-    """(key, entity, context, term, start, end): the words around every entity of (key, text, spans) rows."""
-    mentions = marked.select("key", "text", F.explode("spans").alias("span"))
-    begin = F.greatest(F.col("span.start") - NEIGHBOURHOOD, F.lit(0))
-    sides = mentions.select(
-        "key", F.lower("span.value").alias("entity"), begin.alias("before_at"), F.col("span.end").alias("after_at"),
-        F.substring("text", begin + 1, F.col("span.start") - begin).alias("before"),
-        F.substring("text", F.col("span.end") + 1, F.lit(NEIGHBOURHOOD)).alias("after"))
-    word = r"[\p{L}\p{N}]++"
-    context = F.xxhash64(F.regexp_extract("before", rf"({word})[^\p{{L}}\p{{N}}]*$", 1), F.regexp_extract("after", rf"^[^\p{{L}}\p{{N}}]*({word})", 1))
+def _origins(text: Column) -> Column:
+    """The least value of three hashes over all runs of three words: each is the same for copies, and for near copies as likely as they are alike."""
+    none = F.lit(None).cast("string")
+    start = F.struct(*(F.lit(2**63 - 1).alias(o) for o in ORIGINS), none.alias("a"), none.alias("b"))
+    return F.aggregate(F.split(text, r"\s+"), start, lambda s, word: F.struct(
+        *(F.least(s[o], F.xxhash64(F.lit(o), s["a"], s["b"], word)).alias(o) for o in ORIGINS), s["b"].alias("a"), word.alias("b")))
 
-    def terms(side: str) -> Column:
-        return F.transform(find_spans(F.col(side), word, "term"), lambda s: F.struct(
-            F.lower(s["value"]).alias("term"), (s["start"] + F.col(side + "_at")).alias("start"), (s["end"] + F.col(side + "_at")).alias("end")))
 
-    return sides.select("key", "entity", context.alias("context"), F.explode(F.concat(terms("before"), terms("after"))).alias("near")).select(
-        "key", "entity", "context", "near.*")
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with blanks in place of the spans, so that all other positions stay."""
+    def blank(state: Column, span: Column) -> Column:
+        begin = F.greatest(state["at"], span["start"])
+        end = F.greatest(state["at"], span["end"])
+        out = F.concat(state["out"], F.substring(text, state["at"] + 1, begin - state["at"]), F.repeat(F.lit(" "), end - begin))
+        return F.struct(end.alias("at"), out.alias("out"))
 
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(ordered, start, blank, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))))
+
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+
+
+def disclosing_terms(marked: DataFrame) -> DataFrame | None:
+    """(term, disclosure) of the terms that reveal an entity, or None; ``marked`` has the whole corpus as (text, spans)."""
+    marked = marked.withColumn("origin", _origins(F.col("text"))).select("text", "spans", *(
+        F.xxhash64(*(F.col("origin")[other] for other in ORIGINS if other != o)).alias(o) for o in ORIGINS))  # two of three must agree
+    entity = F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity")
+    origins = marked.select(*ORIGINS).checkpoint()
+    copies = {o: broadcast_if_small(origins.groupBy(o).agg(F.count("*").alias(o + "_n")).where(F.col(o + "_n") > 1).checkpoint()) for o in ORIGINS}
+
+    def weighted(df: DataFrame) -> DataFrame:
+        """Documents that are copies of each other share a weight of about 1."""
+        for o in ORIGINS:
+            df = df.join(copies[o], o, "left")
+        return df.withColumn("weight", 1 / F.greatest(F.lit(1), *(o + "_n" for o in ORIGINS)))
+
+    def total(name: str) -> Column:
+        return F.floor(F.sum("weight") + 1e-6).alias(name)
 
-def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame | None:
-    """(entity, term, disclosure) of the terms that reveal an entity, or None; ``docs`` has the whole corpus as ``text``."""
-    entities = near.groupBy("entity").agg(F.countDistinct("context").alias("entity_n")).where(F.col("entity_n") >= LEAST_CONTEXTS)
-    pairs = near.join(entities, "entity").groupBy("entity", "entity_n", "term").agg(F.countDistinct("context").alias("both_n")).where(
-        F.col("both_n") >= LEAST_CONTEXTS).checkpoint()
-    if pairs.isEmpty():
+    n = weighted(origins).agg(F.coalesce(total("n"), F.lit(0))).first()[0]
+    # One document's worth of evidence is left out below, so only what goes beyond it can reveal anything.
+    entities = weighted(marked.where(F.size("spans") > 0).select(*ORIGINS, entity)).groupBy("entity").agg(total("entity_n")).where(
+        (F.col("entity_n") > 1) & (F.col("entity_n") < n)).checkpoint()
+    if entities.isEmpty():
         return None
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    seen = words.join(broadcast_if_small(pairs.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("term_n"))
-    n = docs.count()
-    information = F.log2(F.lit(n) / F.col("entity_n"))
-    shared = F.log2(F.col("both_n") * n / (F.greatest("term_n", "both_n") * F.col("entity_n")))
-    return pairs.join(seen, "term").where(information > 0).select("entity", "term", (shared / information).alias("disclosure")).where(
-        F.col("disclosure") >= GENERALISE)
+    texts = weighted(marked).select(
+        "weight", "spans", F.array_distinct(F.transform(_words(_blanked(F.col("text"), F.col("spans"))), F.lower)).alias("terms"))
+    terms = texts.select("weight", F.explode("terms").alias("term")).groupBy("term").agg(total("term_n")).where("term_n > 1")
+    held = texts.where(F.size("spans") > 0).select("weight", "terms", entity)
+    pairs = held.join(broadcast_if_small(entities), "entity").select("entity", "entity_n", "weight", F.explode("terms").alias("term")).groupBy(
+        "entity", "entity_n", "term").agg(total("both_n")).where("both_n > 1")
+    # Of the term's other documents, the share that has the entity too.
+    share = (F.col("both_n") - 1 + PRIOR * F.col("entity_n") / n) / (F.greatest("term_n", "both_n") - 1 + PRIOR)
+    disclosure = F.log2(share * n / F.col("entity_n")) / F.log2(n / F.col("entity_n"))
+    return pairs.join(terms, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE).checkpoint()
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", prefix: str = "") -> DataFrame:
     """``docs`` with ``personal`` and ``revealing``, two arrays of spans, each name led by ``prefix``.
 
-    ``personal`` holds the entities; ``revealing`` holds the terms near them that the
-    corpus shows to disclose them, with kind ``term`` or, where they are to be removed,
+    ``personal`` holds the entities; ``revealing`` holds the terms that
+    the corpus shows to disclose one, in texts with entities, with kind ``term`` or, where they are to be removed,
     ``secret``.
     """
     shared_root(docs.sparkSession)
@@ -144,19 +171,20 @@ def find_personal_data(docs: DataFrame, text: str = "text", prefix: str = "") ->
     kept = [c for c in docs.columns if c.lower() not in {n.lower() for n in names}]
     value = F.coalesce(F.col(text), F.lit(""))
     key = F.xxhash64(value)
-    # The entities' surroundings are few next to the texts, so they are all that is kept.
-    corpus = docs.select(value.alias("text"))
-    marked = corpus.select(F.xxhash64("text").alias("key"), "text", personal_spans(F.col("text")).alias("spans"))
-    near = neighbour_terms(marked).checkpoint()
-    found = disclosing_terms(corpus, near)
+    marked = docs.select(value.alias("text")).withColumn("spans", personal_spans(F.col("text")))
+    found = disclosing_terms(marked)
     out = docs.withColumn(names[0], personal_spans(value))
     if found is None:
         return out.select(*kept, names[0], F.array().cast(SPAN).alias(names[1]))
-    kind = F.when(F.col("disclosure") >= REMOVE, "secret").otherwise("term")
-    spans = near.join(found, ["entity", "term"]).groupBy(F.col("key").alias(tmp + "key"), "start", "end", F.col("term").alias("value")).agg(F.min(kind).alias("kind"))
-    spans = spans.groupBy(tmp + "key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "value"))).alias(tmp + "terms"))
-    terms = F.transform(F.coalesce(F.col(tmp + "terms"), F.array()), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
-    return out.withColumn(tmp + "text_key", key).join(spans, F.col(tmp + "text_key") == F.col(tmp + "key"), "left").select(*kept, names[0], terms.alias(names[1]))
+    words = marked.where(F.size("spans") > 0).select(F.xxhash64("text").alias(tmp + "key"), F.explode(_words(_blanked(F.col("text"), F.col("spans")))).alias("word"))
+    hits = words.withColumn("term", F.lower("word")).join(broadcast_if_small(found), "term").groupBy(tmp + "key").agg(
+        F.array_join(F.sort_array(F.collect_set("word")), "|").alias(tmp + "words"),
+        F.collect_set(F.when(F.col("disclosure") >= REMOVE, F.col("word"))).alias(tmp + "secret"))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.col(tmp + "words"), F.lit(r")(?![\p{L}\p{N}])"))
+    terms = F.transform(find_spans(_blanked(value, F.col(names[0])), pattern, "term"), lambda s: F.struct(
+        F.when(F.array_contains(tmp + "secret", s["value"]), "secret").otherwise("term").alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lower(s["value"]).alias("value")))
+    return out.withColumn(tmp + "text_key", key).join(hits, F.col(tmp + "text_key") == F.col(tmp + "key"), "left").select(
+        *kept, names[0], F.when(F.col(tmp + "words").isNotNull(), terms).otherwise(F.array().cast(SPAN)).alias(names[1]))
 
 
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
