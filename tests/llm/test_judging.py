@@ -132,6 +132,14 @@ def test_a_fixed_phrase_in_different_documents_is_evidence(spark):
     assert all(clean[i] == t.replace("Quibblethorne", "").replace("q.thorne@mail.example.com", "[EMAIL]") for i, t in rows)
 
 
+def test_a_revealing_term_is_masked_far_from_the_entity_and_without_it(spark):
+    rows = [(i, f"Quibblethorne {prose(i, 60)} q.thorne@mail.example.com {prose(i + 900, 30)}") for i in range(6)]
+    rows += [(50, f"{prose(50, 60)} Quibblethorne")] + [(100 + i, prose(i + 100, 60)) for i in range(200)]
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert not any("Quibblethorne" in t for t in clean.values())
+    assert all(clean[i] == t for i, t in rows if i >= 100)
+
+
 def test_masking_keeps_rows_columns_and_nulls(spark):
     docs = spark.createDataFrame(odd_rows(), DOCS)
     assert sorted(map(str, disclosure.sanitise(docs).collect())) == sorted(map(str, docs.collect()))

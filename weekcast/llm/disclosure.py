@@ -5,7 +5,7 @@ are the protected entities.  Removing them isn't enough where other words keep
 company with one of them alone, as a name does with its owner's address.  How much a
 term reveals is measured on the corpus: the pointwise mutual information of term and
 entity, as a share of all the information the entity holds.  From ``GENERALISE`` on a
-term is replaced by its kind, from ``REMOVE`` on it is removed, in all texts that hold an entity.
+term is replaced by its kind, from ``REMOVE`` on it is removed, wherever it occurs.
 
 Entities, terms and pairs are all counted in whole documents.  Copies and most near
 copies share one count, so they prove nothing.  A term that meets an entity in a single
@@ -161,8 +161,8 @@ def disclosing_terms(marked: DataFrame) -> DataFrame | None:
 def find_personal_data(docs: DataFrame, text: str = "text", prefix: str = "") -> DataFrame:
     """``docs`` with ``personal`` and ``revealing``, two arrays of spans, each name led by ``prefix``.
 
-    ``personal`` holds the entities; ``revealing`` holds the terms that
-    the corpus shows to disclose one, in texts with entities, with kind ``term`` or, where they are to be removed,
+    ``personal`` holds the entities; ``revealing`` holds every occurrence of the terms that
+    the corpus shows to disclose one, with kind ``term`` or, where they are to be removed,
     ``secret``.
     """
     shared_root(docs.sparkSession)
@@ -176,7 +176,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", prefix: str = "") ->
     out = docs.withColumn(names[0], personal_spans(value))
     if found is None:
         return out.select(*kept, names[0], F.array().cast(SPAN).alias(names[1]))
-    words = marked.where(F.size("spans") > 0).select(F.xxhash64("text").alias(tmp + "key"), F.explode(_words(_blanked(F.col("text"), F.col("spans")))).alias("word"))
+    words = marked.select(F.xxhash64("text").alias(tmp + "key"), F.explode(_words(_blanked(F.col("text"), F.col("spans")))).alias("word"))
     hits = words.withColumn("term", F.lower("word")).join(broadcast_if_small(found), "term").groupBy(tmp + "key").agg(
         F.array_join(F.sort_array(F.collect_set("word")), "|").alias(tmp + "words"),
         F.collect_set(F.when(F.col("disclosure") >= REMOVE, F.col("word"))).alias(tmp + "secret"))
