@@ -30,6 +30,14 @@ def test_url_verdicts(url, host, path, rule, verdict):
     assert (got["host"], got["path"], got["rule"], got["verdict"]) == (host, path, rule, verdict)
 
 
+@pytest.mark.parametrize(("url", "verdict"), [
+    ("http://free-bets.com/", "block"), ("http://ads-track.net/", "block"), ("http://adult-x.com/", "block"), ("casino.com/xxx", "block"),
+    ("http://a.de/kostenlos/wetten", "block"), ("http://bank.com/loans/car-loan", "allow"), ("b.com/about", "allow"),
+])
+def test_inflected_and_foreign_terms_count_once_each(url, verdict):
+    assert url_filter.UrlJudge([]).judge(url)["verdict"] == verdict
+
+
 def test_urls_of_a_table(spark):
     pages = spark.createDataFrame([(1, "http://a.org/x/", "mine"), (1, None, None)], "page_id int, url string, html string")
     got = url_filter.judge_urls(pages, RULES).orderBy("url").collect()

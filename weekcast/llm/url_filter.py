@@ -6,8 +6,8 @@ words: an Aho-Corasick automaton finds all vocabulary terms in one pass, a term
 counts only between non-alphanumeric characters, and one strict term or
 ``soft_limit`` different soft terms block the URL.
 
-A null URL, or one without ``://``, has an empty host and path and no terms, so it
-is allowed.  Rows are judged one by one: repeated rows get the same verdict.
+A URL without ``://`` has an empty host and path, so no rule fits it, but its words are
+judged like all others.  A null URL is allowed.  Rows are judged one by one: repeated rows get the same verdict.
 """
 
 from __future__ import annotations
@@ -22,16 +22,23 @@ from pyspark.sql import DataFrame
 from weekcast.llm.frames import add_columns
 from weekcast.llm.words import lower_ascii
 
-# Terms of adult, gambling, malware and junk-shop addresses.  One strict term is
-# proof enough; soft terms also occur in harmless addresses.
+# Terms of adult, gambling, malware, advertising and junk-shop addresses in English,
+# German, French and Spanish.  One strict term is proof enough; soft terms also occur in
+# harmless addresses.  An entry lists the forms of one term, which count once.
 STRICT_TERMS = (
-    "porn", "porno", "pornhub", "xxx", "hentai", "camgirls", "sexcam", "escorts", "casino", "viagra", "cialis",
-    "warez", "keygen", "malware", "phishing",
+    "porn porns", "porno pornos", "pornhub", "pornography pornographic pornographie pornografie pornografia", "pornstar pornstars", "xxx", "xvideos", "xnxx",
+    "x-rated xrated", "adult-x adult-xxx", "adult-video adult-videos", "adult-movie adult-movies", "adult-chat", "adult-site adult-sites", "hentai", "milf milfs",
+    "camgirls camgirl", "sexcam sexcams", "sexchat", "sexshop sexshops", "escorts", "casino casinos kasino kasinos", "spielothek", "sportwetten", "bookmaker bookmakers",
+    "viagra", "cialis", "levitra", "warez", "keygen keygens", "malware", "phishing", "spyware", "ransomware", "adserver adservers", "doubleclick", "popunder popunders",
 )
 SOFT_TERMS = (
-    "adult", "sex", "nude", "naked", "erotic", "dating", "bet", "betting", "poker", "slots", "jackpot", "lottery", "pills",
-    "pharmacy", "cheap", "replica", "loan", "payday", "crack", "torrent", "free", "download", "winner", "prize", "spam", "farm",
-    "clickbait", "popup",
+    "adult adults", "sex sexe sexo", "sexy", "nude nudes nudity", "naked nackt desnuda desnudas", "erotic erotica erotik erotique erotico", "escort", "fetish", "webcam webcams",
+    "dating", "hookup hookups", "singles", "bet bets", "betting", "wetten", "paris-sportifs", "apuestas apuesta", "gambling gamble", "poker", "slots slot", "roulette ruleta",
+    "blackjack", "bingo", "jackpot jackpots", "lottery lotteries lotto loterie loteria", "bonus bonuses", "pills pill pillen pilules pastillas", "pharmacy pharmacies",
+    "cheap cheapest billig pas-cher barato baratos", "discount discounts", "replica replicas replika", "loan loans kredit kredite prestamo prestamos", "payday",
+    "crack cracks cracked", "serials", "torrent torrents", "free kostenlos gratis gratuit gratuits gratuite", "download downloads telecharger descargar", "winner winners gewinner ganador",
+    "prize prizes", "gewinnspiel gewinnspiele", "spam spams", "farm farms", "clickbait", "popup popups", "ad ads advert adverts", "adtech", "banner banners",
+    "track tracks tracker trackers tracking", "pixel pixels", "click clicks", "affiliate affiliates", "werbung publicite publicidad",
 )
 SOFT_LIMIT = 2
 
@@ -64,10 +71,10 @@ class UrlJudge:
             self.rules[rule.host].append(rule)
         self.soft_limit = soft_limit
         self.terms = ahocorasick.Automaton()
-        for term in soft:
-            self.terms.add_word(term, (term, False))
-        for term in strict:  # a term in both lists is strict
-            self.terms.add_word(term, (term, True))
+        for terms, is_strict in ((soft, False), (strict, True)):  # a form in both lists is strict
+            for forms in map(str.split, terms):
+                for form in forms:
+                    self.terms.add_word(form, (len(form), forms[0], is_strict))
         if len(self.terms):
             self.terms.make_automaton()
 
@@ -78,11 +85,11 @@ class UrlJudge:
         return max(fitting, key=lambda r: (len(r.host) + len(r.path), r), default=None)
 
     def hits(self, url: str | None) -> tuple[list[str], list[str]]:
-        """The different strict and soft terms that stand alone in the URL, sorted."""
+        """The different strict and soft terms of which a form stands alone in the URL, sorted."""
         found: tuple[set[str], set[str]] = (set(), set())
         text = lower_ascii(url or "")
-        for last, (term, strict) in self.terms.iter(text) if len(self.terms) else ():
-            before, after = text[last - len(term):last - len(term) + 1] if last >= len(term) else "", text[last + 1:last + 2]
+        for last, (size, term, strict) in self.terms.iter(text) if len(self.terms) else ():
+            before, after = text[last - size:last - size + 1] if last >= size else "", text[last + 1:last + 2]
             if not before.isalnum() and not after.isalnum():
                 found[0 if strict else 1].add(term)
         return sorted(found[0]), sorted(found[1])
@@ -90,7 +97,7 @@ class UrlJudge:
     def judge(self, url: str | None) -> dict:
         host, path = split_url(url)
         rule = self.rule(host, path) if host else None
-        strict, soft = self.hits(url) if host or path else ([], [])
+        strict, soft = self.hits(url)
         blocked = rule.verdict == "block" if rule else bool(strict) or len(soft) >= self.soft_limit
         return {"host": host, "path": path, "rule": rule and rule.host + rule.path, "verdict": "block" if blocked else "allow",
                 "strict_terms": strict, "soft_terms": soft}
