@@ -93,6 +93,14 @@ def test_junk_scores_below_trusted_text(spark):
     assert unlabelled.threshold == 0 and quality_ratio.score_quality(docs, unlabelled).where("good").count() == 120
 
 
+def test_short_trusted_texts_do_not_set_the_threshold(spark):
+    rows = [(i, prose(i, 80) if i % 4 else "|| ## &&", 1) for i in range(80)] + [(100 + i, "$$ || ## && " * 20 + str(i), 0) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, quality int")
+    loose = quality_ratio.fit(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    strict = quality_ratio.fit(docs.select("doc_id", "text"), docs.select("doc_id", "quality"), eligible=F.col("n_words") >= 50)
+    assert strict.threshold > loose.threshold
+
+
 def test_class_model_scores(spark, docs):
     """Counts and single-word scores are exact; classes tell held-out text better than single words do."""
     two = [(200 + i, " ".join(w + "sk" * (i % 2) for w in prose(i, 150).split(" ")), "z") for i in range(80)]

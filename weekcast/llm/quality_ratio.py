@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.llm.frames import add_columns, map_batches
@@ -26,6 +26,7 @@ from weekcast.llm.words import WHITE, Words, mix, per_text, text_blocks, windows
 
 BUCKET_BITS = 16
 TRUSTED_LOSS = 0.001
+SIGNALS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -74,12 +75,14 @@ def score_texts(column: pa.Array, weights: np.ndarray) -> np.ndarray:
     return np.concatenate(scores)
 
 
-def fit(docs: DataFrame, labels: DataFrame, text: str = "text", loss: float = TRUSTED_LOSS, sample_rows: int = SAMPLE_ROWS) -> RatioModel:
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", loss: float = TRUSTED_LOSS, sample_rows: int = SAMPLE_ROWS,
+        eligible: Column | None = None) -> RatioModel:
     """Count both multinomials and set the threshold.
 
     The raw side covers every document.  The target side is counted on half of at most
     ``sample_rows`` documents with ``quality`` 1; the threshold is the score that a share
-    ``loss`` of the other half stays below.
+    ``loss`` of the other half stays below.  Only texts whose signals are ``eligible`` set
+    it: the score of a very short text says little.
     """
     trusted = labelled_sample(docs, labels, "quality", F.col("quality") == 1, sample_rows, text=text).withColumn("half", F.abs(F.hash("id")) % 2)
     raw, target = count_grams(docs, text), count_grams(trusted.where("half = 0"))
@@ -89,9 +92,10 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", loss: float = TR
     weights = np.log(share[0]) - np.log(share[1])
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        return {"score": pa.array(score_texts(batch.column("text"), weights))}
+        return text_signals(batch.column("text")) | {"score": pa.array(score_texts(batch.column("text"), weights))}
 
-    scores = add_columns(trusted.where("half = 1").select("text"), compute, "score double", keep=[]).toArrow()["score"].to_numpy()
+    scored = add_columns(trusted.where("half = 1").select("text"), compute, SIGNALS + ", score double", keep=[])
+    scores = scored.where(F.lit(True) if eligible is None else eligible).select("score").toArrow()["score"].to_numpy()
     return RatioModel(weights, float(np.quantile(scores, loss, method="lower")) if len(scores) else 0.0)
 
 
@@ -130,5 +134,4 @@ def score_quality(docs: DataFrame, model: RatioModel, text: str = "text", keep:
         scores = score_texts(batch.column(text), shipped.value.weights)
         return text_signals(batch.column(text)) | {"quality_score": pa.array(scores), "good": pa.array(scores >= shipped.value.threshold)}
 
-    columns = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, quality_score double, good boolean"
-    return add_columns(docs, compute, columns, keep)
+    return add_columns(docs, compute, SIGNALS + ", quality_score double, good boolean", keep)

@@ -60,8 +60,8 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents to keep: long enough, not mostly repetition, and closer to trusted text than a threshold."""
     docs = _read(spark, base_dir, "documents").select("doc_id", "text")
-    model = quality_ratio.fit(docs, _read(spark, base_dir, "labels"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    model = quality_ratio.fit(docs, _read(spark, base_dir, "labels"), eligible=~failed)
     return quality_ratio.score_quality(docs, model, keep=["doc_id"]).withColumn("base_failed", failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("good")).alias("kept"), "quality_score")
