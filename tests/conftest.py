@@ -1,28 +1,12 @@
-"""Shared fixtures: one local Spark session, DuckDB views over the test tables."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import math
-import os
-
-import duckdb
-import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
 from weekcast.session import shared_root
 
-TABLES = ["vehicle_orders", "quote_requests", "price_list_entries", "stock_weekly", "credit_rates"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -38,49 +22,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     shared_root(session)
     yield session
-
-
-def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
-    return con
-
-
-def _norm_value(v):
-    if v is None or v is pd.NA:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, (np.floating,)):
-        return None if np.isnan(v) else round(float(v), 6)
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_norm_value(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
-    if hasattr(v, "isoformat") and not hasattr(v, "hour"):
-        return pd.Timestamp(v).to_pydatetime()
-    return v
-
-
-def normalized_rows(pdf: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(_norm_value(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """Spark result and DuckDB reference agree as multisets, column names and order included."""
-    got = spark_df.toPandas()
-    want = con.execute(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = normalized_rows(got), normalized_rows(want)
-    assert len(g) == len(w), (len(g), len(w))
-    for a, b in zip(g, w):
-        assert a == b, (a, b)
-    return len(g)

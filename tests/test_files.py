@@ -13,7 +13,7 @@ import pytest
 from pyarrow import feather
 from pyspark.sql.types import StructType
 
-from conftest import data_dir
+from table_checks import data_dir
 from weekcast.operators.weekly import weekly_sales
 from weekcast.sources import files
 from weekcast.sources import tables as T

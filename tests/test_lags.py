@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from weekcast.operators import lags as L
 from weekcast.plans import features as FP
 from weekcast.sources import tables as T

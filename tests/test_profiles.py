@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from weekcast.operators import profiles
 
 SALES_COLUMNS = "SEMANA date, cd_mode_come string, cd_cia string, cd_uneg_cont string, " \

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from weekcast import jobs
 from weekcast.functions.dates import week_of
 from weekcast.sources import tables as T

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from weekcast import jobs
 from weekcast.operators import incremental as INC
 from weekcast.operators import quality

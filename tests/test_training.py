@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from weekcast.functions.metrics import metric_columns
 from weekcast.plans import estimators as E
 from weekcast.plans import evaluation as EV
