@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import class_lm, decontamination, disclosure, mixing, near_duplicates, quality_ratio, repeated_text, token_counts, toxicity, url_filter
+from weekcast.llm import (class_lm, decontamination, disclosure, exact_search, merkle, mixing, near_duplicates, quality_ratio, ranked_search,
+                          repeated_text, token_counts, toxicity, url_filter)
 from weekcast.llm.url_filter import Rule
 
 
@@ -133,3 +134,31 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     removed = F.expr("aggregate(spans, 0L, (n, s) -> n + s.after - s.start)")
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept_text", 256).alias("kept_sha256"), "spans")
+
+
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A proof for every document that it belongs to the dataset, tried out with a changed length in every seventh."""
+    docs = _read(spark, base_dir, "documents").select(*MANIFEST_COLUMNS)
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    altered = merkle.row_hash(*(F.col(c) + 1 if c == "n_chars" else F.col(c) for c in MANIFEST_COLUMNS))
+    manifest = merkle.build_manifest(docs.withColumn("altered", F.when(changed, altered)), merkle.row_hash(*map(F.col, MANIFEST_COLUMNS)),
+                                     group="lang", order="doc_id", keep=["doc_id", "altered"])
+    folded = merkle.fold_proof(F.coalesce("altered", "leaf"), "proof")
+    return manifest.withColumn("folded_root", folded).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.joined_proof("proof"), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item's words best."""
+    return ranked_search.rank_documents(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"), k=10)
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = _read(spark, base_dir, "embeddings").select("vec_id", exact_search.whole_parts("embedding", 256).alias("vector"))
+    found = exact_search.search(exact_search.build_index(vectors, "vec_id", "vector"), vectors.where("vec_id % 50 = 0"), 5, "vec_id", "vector")
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
