@@ -75,6 +75,8 @@ def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _choose_pivots(x: np.ndarray, n: int = PIVOTS, steps: int = 8) -> np.ndarray:
     """Centres of the sample, moved a few times to the middle of what is nearest to them."""
+    if not len(x):
+        return np.zeros((1, x.shape[1]))
     pivots = x[np.random.default_rng(7).permutation(len(x))[:n]]
     for _ in range(steps):
         nearest = _distances(x, pivots).argmin(1)
