@@ -377,6 +377,42 @@ def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def _stored_features(spark: SparkSession, base_dir: str, name: str, pruned: bool = True) -> DataFrame:
+    """The feature table, stored since its readers pass over it more than once."""
+    features = FP.features_from(spark, base_dir)
+    return write_table(FP.prune_features(features) if pruned else features, fresh_path(spark, name))
+
+
+def lag_signal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of every lag with the week's sales."""
+    from weekcast.plans import forecasts
+    return forecasts.lag_signal(FP.features_from(spark, base_dir))
+
+
+def forecast_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales forecasts with a range meant to hold nine of ten outcomes."""
+    from weekcast.plans import forecasts
+    return forecasts.forecast_ranges(_stored_features(spark, base_dir, "forecast_ranges"))
+
+
+def monthly_retraining_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy month by month, with and without retraining."""
+    from weekcast.plans import forecasts
+    return forecasts.monthly_retraining_backtest(_stored_features(spark, base_dir, "monthly_backtest"))
+
+
+def variable_set_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test accuracy with all lags, fewer lags, and without single inputs."""
+    from weekcast.plans import forecasts
+    return forecasts.variable_set_comparison(_stored_features(spark, base_dir, "variable_sets", pruned=False))
+
+
+def coming_weeks_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly sales forecasts for the 12 weeks after the last sold week; the models are stored beside them."""
+    from weekcast.plans import forecasts
+    return forecasts.coming_weeks(FP.panel_from(spark, base_dir), out_dir or fresh_path(spark, "coming_weeks"))
+
+
 def forecast_end_to_end(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the five raw inputs to stored weekly sales, features, models and the run log.
 

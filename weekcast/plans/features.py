@@ -58,15 +58,16 @@ def feature_matrix(sales: DataFrame, quotes: DataFrame, rates: DataFrame, availa
                    since: dt.date | str = W.SALES_SINCE) -> DataFrame:
     """Feature rows from the four weekly tables (see module docstring)."""
     panel = L.enriched_panel(sales, quotes, rates, availability)
-    lags = L.calendar_lags(L.weekly_means(panel), lag_ranges)
+    return rows_with_lags(L.weekly_means(panel), lag_ranges).where(F.col(WEEK) >= date_lit(as_date(since)))
+
+
+def rows_with_lags(means: DataFrame, lag_ranges: dict[str, tuple[int, int]]) -> DataFrame:
+    """Feature rows of all weeks and models in ``means``, one for each code combination sold."""
     lag_cols = L.lag_columns(lag_ranges)
-    spread = add_calendar(lags).select(
+    spread = add_calendar(L.calendar_lags(means, lag_ranges)).select(
         WEEK, MODEL, *lag_cols, *CALENDAR, F.explode("_combos").alias("_c")
     )
-    return (
-        spread.select(WEEK, MODEL, *lag_cols, *CALENDAR, *[F.col(f"_c.{a}").alias(a) for a in ATTRIBUTES])
-        .where(F.col(WEEK) >= date_lit(as_date(since)))
-    )
+    return spread.select(WEEK, MODEL, *lag_cols, *CALENDAR, *[F.col(f"_c.{a}").alias(a) for a in ATTRIBUTES])
 
 
 def features_from(spark: SparkSession, base_dir: str,
