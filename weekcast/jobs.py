@@ -275,14 +275,14 @@ def baseline_mean_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def experiment(spark: SparkSession, base_dir: str, config=None, path: str | None = None,
-               features: DataFrame | None = None):
+               features: DataFrame | None = None, until: str = "scored"):
     """The resumable training experiment over the tables in ``base_dir``.
 
     Without ``path`` it lives in the shared folder under a name derived from
     the input files and the configuration, so reruns on unchanged inputs resume
     or reuse it and changed inputs start a new one.  ``features``, the full
     feature table if the caller has already built it, seeds the experiment's
-    stored copy instead of a rebuild.
+    stored copy instead of a rebuild.  ``until`` names the last step needed.
     """
     from weekcast.plans.training import Experiment, ExperimentConfig, input_fingerprint
     from weekcast.session import work_path
@@ -295,17 +295,17 @@ def experiment(spark: SparkSession, base_dir: str, config=None, path: str | None
     if stored.latest() is None:
         full = features if features is not None else FP.features_from(spark, base_dir)
         stored.commit(FP.prune_features(full).orderBy(WEEK, T.MODEL))
-    return Experiment(spark, stored.read(), path, config).run()
+    return Experiment(spark, stored.read(), path, config).run(until=until)
 
 
 def compare_regressors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated leaderboard of regressor families per history length."""
-    return experiment(spark, base_dir).table("leaderboard")
+    return experiment(spark, base_dir, until="compared").table("leaderboard")
 
 
 def tune_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random-search candidates of each history's winning family."""
-    return experiment(spark, base_dir).table("tuning")
+    return experiment(spark, base_dir, until="tuned").table("tuning")
 
 
 def train_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -329,7 +329,7 @@ def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.ml import PipelineModel
     from pyspark.sql import functions as F
     from weekcast.plans import evaluation as EV
-    exp = experiment(spark, base_dir)
+    exp = experiment(spark, base_dir, until="tuned")
     tests = EV.test_rows(exp.features)
     parts = []
     for h in exp.with_model():
