@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekcast.operators import asof, profiles, quality, sketches
+from weekcast.operators import asof, demand, profiles, quality, sketches
 from weekcast.operators import lags as L
 from weekcast.operators import weekly as W
 from weekcast.plans import features as FP
@@ -127,6 +127,28 @@ def price_list_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return asof.price_list_changes(T.read_prices(spark, base_dir))
 
 
+# Demand ----------------------------------------------------------------------
+
+def sales_lags_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales lags as they stood when each week began, beside their final values."""
+    return demand.sales_lags_as_known(T.read_orders(spark, base_dir))
+
+
+def branch_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each model's weekly forecast split over the branches."""
+    return demand.branch_forecast(T.read_orders(spark, base_dir))
+
+
+def weekly_sales_nowcast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where recent weeks' orders will end once late ones are loaded."""
+    return demand.weekly_sales_nowcast(T.read_orders(spark, base_dir))
+
+
+def lost_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders in weeks without stock against those the quotes usually bring."""
+    return demand.lost_sales(_sales(spark, base_dir), W.weekly_quotes(T.read_quotes(spark, base_dir)), T.read_stock(spark, base_dir))
+
+
 # Data quality ----------------------------------------------------------------
 
 def quarantine_null_keys(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,8 +21,8 @@ SALES_SINCE = dt.date(2015, 1, 1)
 AVAILABILITY_SINCE = dt.date(2017, 1, 1)
 
 
-def weekly_sales(orders: DataFrame, since: dt.date | str = SALES_SINCE) -> DataFrame:
-    """Order rows per week, model, company, unit, brand and line.
+def counted_orders(orders: DataFrame, since: dt.date | str = SALES_SINCE, *extra: str) -> DataFrame:
+    """The order rows that weekly sales count, by week and codes, with ``extra`` columns.
 
     Rows with a NULL date or code are dropped; every other row counts, repeats
     and corrections included; the branch is ignored.  The cutoff applies to the
@@ -35,13 +35,16 @@ def weekly_sales(orders: DataFrame, since: dt.date | str = SALES_SINCE) -> DataF
         qualifying = qualifying.where(F.col(c).isNotNull())
     return (
         qualifying.where(week_cutoff_filter("fe_pedi_cli", since))
-        .select(week_of("fe_pedi_cli").alias(WEEK), MODEL, *ATTRIBUTES)
+        .select(week_of("fe_pedi_cli").alias(WEEK), MODEL, *ATTRIBUTES, *extra)
         .where(F.col(WEEK) >= date_lit(since))
-        .groupBy(*SALES_KEYS)
-        .agg(F.count(F.lit(1)).alias("VENTAS"))
     )
 
 
+def weekly_sales(orders: DataFrame, since: dt.date | str = SALES_SINCE) -> DataFrame:
+    """Order rows per week, model, company, unit, brand and line (see ``counted_orders``)."""
+    return counted_orders(orders, since).groupBy(*SALES_KEYS).agg(F.count(F.lit(1)).alias("VENTAS"))
+
+
 def mean_weekly_sales(sales: DataFrame) -> DataFrame:
     """Each weekly sales row with ``VENTAS_0``, the mean sales of its week and model over all code combinations."""
     mean = F.avg("VENTAS").over(Window.partitionBy(WEEK, MODEL))
