@@ -61,17 +61,18 @@ def test_held_out_toxic_texts_are_told_apart(labelled):
 def test_nearest_examples_equal_a_full_search(labelled):
     index = toxicity.build_index(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"), F.lit(True))
     rng, n = np.random.default_rng(3), len(index.ids)
-    begin = index.begin[index.cells]
-    dense = np.zeros((n, len(begin) - 1))
-    for t, (a, b) in enumerate(zip(begin[:-1], begin[1:], strict=True)):
+    dense = np.zeros((n, len(index.first) - 1))
+    for t, (a, b) in enumerate(zip(index.first[:-1], index.first[1:], strict=True)):
         dense[index.entry[a:b], t] = index.weight[a:b]
-    assert len(index.space.words) > 100 and np.allclose((dense**2).sum(1), 1)
-    for size in [3] * 50 + [40] * 50:
-        term = np.sort(rng.choice(dense.shape[1], size, replace=False))
-        weight = rng.random(size) / size
+    assert len(index.space.words) > 100 and np.allclose((dense**2).sum(1), 1, atol=1e-5)
+    texts = [np.sort(rng.choice(dense.shape[1], size, replace=False)) for size in [3] * 150 + [40] * 150]
+    weights = [rng.random(len(t)) / len(t) for t in texts]
+    found = index.nearest(toxicity.Vectors(np.cumsum([0, *map(len, texts)]), np.concatenate(texts), np.concatenate(weights)))
+    for term, weight, (entry, near) in zip(texts, weights, found, strict=True):
         cosine = dense[:, term] @ weight
         least = np.sort(cosine)[-min(toxicity.NEIGHBOURS, n)]
-        assert set(index.nearest(term, weight)[0]) == set(np.flatnonzero((cosine >= least - 1e-9) & (cosine > 0)))
+        assert set(np.flatnonzero((cosine > least + 1e-5) & (cosine > 0))) <= set(entry) <= set(np.flatnonzero((cosine >= least - 1e-5) & (cosine > 0)))
+        assert np.allclose(near, cosine[entry], atol=1e-5)
 
 
 def test_a_copy_of_a_toxic_example_is_found_without_telling_terms(spark):

@@ -3,20 +3,22 @@
 Texts are TF-IDF vectors over all their words.  Words, and beginnings of words, that
 tell toxic text from other text count once more, with a weight of their own; the
 vector of all words is damped to the logarithm of the text's length, so that a telling
-word isn't lost in a long text.  An inverted index keeps the examples' postings in
-blocks with the largest weight per word and block, so a search opens blocks by falling
-upper bound and stops once no block can hold a nearer example: the nearest examples by
-cosine are found exactly.  Their labels vote, nearer ones with more weight, and the
-votes are tempered with the base rate.
-
-Examples as near as the last one that counts all vote, so ties don't depend on
-order.  A text that shares no word with any example, also a null or empty one, scores
+word isn't lost in a long text.  Tasks build an inverted index of the examples, whose
+entries stand in blocks with the largest weight per word and block.  A search first adds up
+the words that many examples have, for many texts at once; the other words' postings are
+read only in blocks that can still hold one of the nearest examples by their upper
+bound, so these are found exactly.  Their labels vote, nearer ones with more weight,
+and the votes are tempered with the base rate.
+
+Examples as near as the last one that counts (to six decimals) all vote, so ties don't
+depend on order.  A text that shares no word with any example, also a null or empty one, scores
 the toxic share of all examples; without labels every score is 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +29,18 @@ from pyspark.sql import functions as F
 from weekcast.llm.frames import add_columns, free_prefix, map_batches
 from weekcast.llm.labelled import SAMPLE_ROWS, labelled_sample
 from weekcast.llm.words import ALPHANUMERIC, Words, mix, signed, text_blocks
+from weekcast.session import fresh_path
+from weekcast.sources.stored import write_table
 
 MAX_TERMS = 1024
 BEGINNINGS = (4, 5, 6, 7, 8)  # bytes
 LEAST_G2 = 24.0  # chance gives a word this much about once in a million
 NEIGHBOURS = 25
 BLOCK = 64
-FIRST_BLOCKS = 8  # opened at once; then all others that may hold a nearer example
+ALIKE = 16  # common words by which examples are put in order
+COMMON = 1 / 40  # share of the examples from which on a dimension is kept as a full row
+TEXTS = 128  # searched at once
+TIED = 1e-6
 PRIOR_VOTES = 0.5
 
 
@@ -188,88 +195,98 @@ def _spans(first: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 class BlockMaxIndex:
-    """Labelled examples by dimension, in blocks of ``BLOCK`` with the largest weight of each dimension in each.
+    """Labelled examples by dimension, in blocks of ``BLOCK``.
 
-    ``entry`` and ``weight`` are the postings by dimension and entry.  Those of one
-    dimension in one block are a cell: postings ``begin[c]:begin[c + 1]``, in block
-    ``block[c]``, none above ``largest[c]``.  Dimension ``t`` has the cells
-    ``cells[t]:cells[t + 1]``.
+    ``entry`` and ``weight`` are the postings by dimension and entry; dimension ``t`` has
+    ``first[t]:first[t + 1]``.  What else a search needs is worked out from them where it runs.
     """
 
-    def __init__(self, space: Space, rows: Vectors, ids: list, labels: np.ndarray):
-        self.space = space
+    def __init__(self, space: Space, first: np.ndarray, entry: np.ndarray, weight: np.ndarray, ids: list, labels: np.ndarray):
+        self.space, self.first, self.entry, self.weight = space, first, entry, weight
+        self.ids, self.toxic = ids, labels.astype(float)
         self.base = float(np.mean(labels)) if len(labels) else 0.0
-        order = _alike(rows, len(space.terms.names), len(space.terms.names) + len(space.words))
-        self.ids, self.toxic = [ids[i] for i in order], labels[order].astype(float)
-        self.blocks = -(-len(order) // BLOCK)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        entry = np.repeat(place, np.diff(rows.first))
-        by = np.lexsort((entry, rows.term))
-        term, self.entry, self.weight = rows.term[by], entry[by].astype(np.int32), rows.weight[by].astype(np.float32)
-        cell = term * self.blocks + self.entry // BLOCK
-        begin = np.flatnonzero(np.diff(cell, prepend=-1))
-        self.begin = np.append(begin, len(cell)).astype(np.int32)
-        self.block = (self.entry[begin] // BLOCK).astype(np.int32)
-        self.largest = np.maximum.reduceat(self.weight, begin) if len(begin) else self.weight
-        self.cells = np.searchsorted(term[begin], np.arange(len(space.terms.names) + len(space.words) + 1))
-
-    def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Entries and cosines of the nearest ``NEIGHBOURS`` examples that share a dimension, and of their ties, nearest first."""
-        cell, by_cell = _spans(self.cells[term], self.cells[term + 1]), np.repeat(weight, self.cells[term + 1] - self.cells[term])
-        block = self.block[cell]
-        bounds = np.bincount(block, by_cell * self.largest[cell], self.blocks)
-        falling = np.argsort(-bounds, kind="stable")
-        entry, cosine, least, done, step = np.zeros(0, np.int64), np.zeros(0), 0.0, 0, FIRST_BLOCKS
-        while done < self.blocks and bounds[falling[done]] >= least - 1e-9 and bounds[falling[done]] > 0:
-            opened = np.zeros(self.blocks, bool)
-            opened[falling[done:done + step]] = True
-            opened &= bounds >= least - 1e-9
-            done, step = done + step, self.blocks
-            if 4 * opened.sum() > self.blocks:  # whole dimensions are read faster than many single cells
-                first, after, by = self.begin[self.cells[term]], self.begin[self.cells[term + 1]], weight
-            else:
-                hit = np.flatnonzero(opened[block])
-                first, after, by = self.begin[cell[hit]], self.begin[cell[hit] + 1], by_cell[hit]
-            at = _spans(first, after)
-            score = np.bincount(self.entry[at], np.repeat(by, after - first) * self.weight[at], len(self.ids))
-            near = np.flatnonzero(score >= least - 1e-9)
-            near = near[(score[near] > 0) & opened[near // BLOCK]]
-            entry, cosine = np.append(entry, near), np.append(cosine, score[near])
-            if len(entry) > NEIGHBOURS:
-                least = np.partition(cosine, -NEIGHBOURS)[-NEIGHBOURS]
-                entry, cosine = entry[cosine >= least - 1e-9], cosine[cosine >= least - 1e-9]
-        order = np.lexsort((entry, -cosine))
-        return entry[order], cosine[order]
-
-    def score(self, term: np.ndarray, weight: np.ndarray) -> tuple[float, list]:
-        """Toxicity from 0 to 1, and the ids of up to three of the nearest toxic examples."""
-        entry, cosine = self.nearest(term, weight)
-        if not len(entry):
-            return self.base, []
-        votes = 1 / (1.01 - np.minimum(cosine, 1))
-        prior = PRIOR_VOTES * votes.mean()
-        return float((votes @ self.toxic[entry] + prior * self.base) / (votes.sum() + prior)), [self.ids[e] for e in entry[self.toxic[entry] > 0][:3]]
-
-
-def _alike(rows: Vectors, telling: int, dimensions: int) -> np.ndarray:
-    """An order of the rows that puts like ones into one block, which keeps its bounds low: by telling terms, then by common words."""
-    n = len(rows.first) - 1
-    row = np.repeat(np.arange(n), np.diff(rows.first))
-    often = np.bincount(rows.term, minlength=dimensions)
-    often[:telling] = 0
-    keys = []
-    for t in np.argsort(-often, kind="stable")[:16]:
-        has = np.zeros(n, bool)
-        has[row[rows.term == t]] = True
-        keys.append(has)
-    first = np.full(n, telling)
-    np.minimum.at(first, row, np.minimum(rows.term, telling))
-    return np.lexsort((*keys[::-1], first))
+        self.blocks = -(-len(ids) // BLOCK)
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers of the common dimensions (-1 for others), and their weights for every entry."""
+        n = np.diff(self.first)
+        chosen = np.flatnonzero(n > COMMON * len(self.ids))
+        row = np.full(len(n), -1)
+        row[chosen] = np.arange(len(chosen))
+        full = np.zeros((len(chosen), self.blocks * BLOCK), np.float32)
+        at = _spans(self.first[chosen], self.first[chosen + 1])
+        full[np.repeat(np.arange(len(chosen)), n[chosen]), self.entry[at]] = self.weight[at]
+        return row, full
+
+    @cached_property
+    def cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The postings of one dimension in one block are a cell: first cell of each dimension; start, block and largest weight of each cell."""
+        block = self.entry // BLOCK
+        new = np.diff(block, prepend=-1) != 0
+        new[self.first[:-1][self.first[:-1] < len(new)]] = True
+        begin = np.flatnonzero(new)
+        largest = np.maximum.reduceat(self.weight, begin) if len(begin) else self.weight
+        return np.searchsorted(begin, self.first), np.append(begin, len(block)), block[begin], largest
+
+    def nearest(self, rows: Vectors) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every text the nearest ``NEIGHBOURS`` entries that share a dimension, and their ties, with their cosines."""
+        row, full = self.common
+        for start in range(0, len(rows.first) - 1, TEXTS):
+            first = rows.first[start:start + TEXTS + 1]
+            term, weight = rows.term[first[0]:first[-1]], rows.weight[first[0]:first[-1]]
+            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+            often = row[term] >= 0
+            asked = np.zeros((len(first) - 1, len(full)), np.float32)
+            asked[text[often], row[term[often]]] = weight[often]
+            known = (asked @ full).reshape(len(asked), self.blocks, BLOCK)
+            tops = known.max(2)
+            first = np.searchsorted(text[~often], np.arange(len(asked) + 1))
+            term, weight = term[~often], weight[~often]
+            for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
+                yield self._nearest(known[i], tops[i], term[a:b], weight[a:b])
+
+    def _nearest(self, known: np.ndarray, tops: np.ndarray, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, begin, block, largest = self.cells
+        cell, by = _spans(first[term], first[term + 1]), np.repeat(weight, first[term + 1] - first[term])
+        bounds = tops + np.bincount(block[cell], by * largest[cell], self.blocks)
+        # As many blocks as neighbours are wanted hold an entry this near.
+        least = np.partition(tops, -NEIGHBOURS)[-NEIGHBOURS] if self.blocks >= NEIGHBOURS else 0.0
+        opened = np.flatnonzero((bounds >= least - TIED) & (bounds > 0))
+        place = np.full(self.blocks, -1)
+        place[opened] = np.arange(len(opened))
+        hit = np.flatnonzero(place[block[cell]] >= 0)
+        at = _spans(begin[cell[hit]], begin[cell[hit] + 1])
+        entry = self.entry[at]
+        cosine = known[opened].ravel() + np.bincount(
+            place[entry // BLOCK] * BLOCK + entry % BLOCK, np.repeat(by[hit], begin[cell[hit] + 1] - begin[cell[hit]]) * self.weight[at], len(opened) * BLOCK)
+        if len(cosine) > NEIGHBOURS:
+            least = np.partition(cosine, -NEIGHBOURS)[-NEIGHBOURS]
+        near = np.flatnonzero((cosine >= least - TIED) & (cosine > 0))
+        near = near[np.lexsort((near, -cosine[near]))]
+        return opened[near // BLOCK] * BLOCK + near % BLOCK, cosine[near]
+
+    def scores(self, rows: Vectors) -> Iterator[tuple[float, list]]:
+        """Toxicity of every text from 0 to 1, and the ids of up to three of its nearest toxic examples."""
+        if not self.ids:
+            yield from ((0.0, []) for _ in rows.first[1:])
+            return
+        for entry, cosine in self.nearest(rows):
+            if not len(entry):
+                yield self.base, []
+                continue
+            votes = 1 / (1.01 - np.minimum(cosine, 1))
+            prior = PRIOR_VOTES * votes.mean()
+            yield (float((votes @ self.toxic[entry] + prior * self.base) / (votes.sum() + prior)),
+                   [self.ids[e] for e in entry[self.toxic[entry] > 0][:3]])
 
 
 def build_index(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = SAMPLE_ROWS, text: str = "text") -> BlockMaxIndex:
-    """Index at most ``sample_rows`` labelled documents for which ``usable`` holds."""
+    """Index at most ``sample_rows`` labelled documents for which ``usable`` holds.
+
+    Tasks count, weigh and sort; the driver only receives finished postings.
+    """
+    spark = docs.sparkSession
     examples = labelled_sample(docs, labels, "toxic", usable, sample_rows, text=text)
     terms = telling_terms(examples)
 
@@ -278,16 +295,51 @@ def build_index(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows:
         return {name: pa.chunked_array([_lists(getattr(block, part), block.n_texts, value) for block in blocks], pa.list_(kind)).combine_chunks()
                 for name, part, value, kind in COUNTED}
 
-    found = add_columns(examples, compute, "term array<long>, term_n array<int>, word array<long>, word_n array<int>", keep=["id", "label"]).orderBy("id", "label").toArrow().combine_chunks()
-    n = len(found)
-    column = {name: found[name].combine_chunks() for name, *_ in COUNTED}
-    flat = {name: values.flatten().to_numpy() for name, values in column.items()}
-    text_of = {name: np.repeat(np.arange(n), values.value_lengths().to_numpy()) for name, values in column.items()}
-    hashes = flat["word"].view(np.uint64)
-    words, seen = np.unique(hashes, return_counts=True)
-    space = Space(terms, words, np.log((1 + n) / (1 + seen)) + 1, float(np.log(1 + n)) + 1)
-    rows = space.vectors(Counts(n, (text_of["term"], flat["term"], flat["term_n"]), (text_of["word"], hashes, flat["word_n"])))
-    return BlockMaxIndex(space, rows, found["id"].to_pylist(), found["label"].to_numpy())
+    counted = add_columns(examples.withColumn("row", F.monotonically_increasing_id()), compute,
+                          "term array<long>, term_n array<int>, word array<long>, word_n array<int>", keep=["row", "id", "label"])
+    counted = write_table(counted, fresh_path(spark, "toxicity_examples"))
+    found = counted.select(F.explode("word").alias("word")).groupBy("word").agg(F.count("*").cast("int").alias("n")).toArrow()
+    hashes, seen = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(hashes)
+    hashes, seen = hashes[order], seen[order]
+    n = counted.count()
+    space = Space(terms, hashes, np.log((1 + n) / (1 + seen)) + 1, float(np.log(1 + n)) + 1)
+    frequent = len(terms.names) + np.argsort(-seen, kind="stable")[:ALIKE]
+    shared = spark.sparkContext.broadcast((space, frequent))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        space, frequent = shared.value
+        for batch in batches:
+            flat = {name: batch[name].flatten().to_numpy() for name, *_ in COUNTED}
+            text_of = {name: np.repeat(np.arange(batch.num_rows), batch[name].value_lengths().to_numpy()) for name, *_ in COUNTED}
+            rows = space.vectors(Counts(batch.num_rows, (text_of["term"], flat["term"], flat["term_n"]),
+                                        (text_of["word"], flat["word"].view(np.uint64), flat["word_n"])))
+            ends = pa.array(rows.first, pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                batch["row"], pa.array(_alike(rows, len(space.terms.names), frequent)), pa.ListArray.from_arrays(ends, pa.array(rows.term, pa.int32())),
+                pa.ListArray.from_arrays(ends, pa.array(rows.weight, pa.float32()))], names=["row", "alike", "dimension", "weight"])
+
+    vectors = write_table(map_batches(counted.drop("id", "label"), weigh, "row long, alike long, dimension array<int>, weight array<float>"),
+                          fresh_path(spark, "toxicity_vectors"))
+    entries = vectors.select("row", "alike").join(counted.select("row", "id", "label"), "row").orderBy("alike", "id", "row").select("row", "id", "label").toArrow()
+    numbers = spark.createDataFrame(pa.table({"row": entries["row"], "entry": pa.array(np.arange(n), pa.int32())}))
+    postings = vectors.join(F.broadcast(numbers), "row").select("entry", F.explode(F.arrays_zip("dimension", "weight")).alias("p")).select(
+        "p.dimension", "entry", "p.weight").orderBy("dimension", "entry").toArrow()
+    first = np.searchsorted(postings["dimension"].to_numpy(), np.arange(len(terms.names) + len(hashes) + 1))
+    return BlockMaxIndex(space, first, postings["entry"].to_numpy(), postings["weight"].to_numpy(), entries["id"].to_pylist(), entries["label"].to_numpy())
+
+
+def _alike(rows: Vectors, telling: int, frequent: np.ndarray) -> np.ndarray:
+    """A number by which like texts sort together, which keeps the bounds of blocks low: by telling terms, then by common words."""
+    n = len(rows.first) - 1
+    row = np.repeat(np.arange(n), np.diff(rows.first))
+    first = np.full(n, telling)
+    np.minimum.at(first, row, np.minimum(rows.term, telling))
+    for term in frequent:
+        has = np.zeros(n, np.int64)
+        has[row[rows.term == term]] = 1
+        first = 2 * first + has
+    return first
 
 
 # Columns that carry counts to the index: name, field of Counts, its part, and type.
@@ -310,8 +362,7 @@ def score_toxicity(docs: DataFrame, index: BlockMaxIndex, text: str = "text", pr
         terms, scores, telling, near = index.space.terms, [], [], []
         for found in counts(batch.column(text), terms):
             rows = index.space.vectors(found)
-            for a, b in zip(rows.first[:-1], rows.first[1:], strict=True):
-                score, examples = index.score(rows.term[a:b], rows.weight[a:b])
+            for a, b, (score, examples) in zip(rows.first[:-1], rows.first[1:], index.scores(rows), strict=True):
                 scores.append(score)
                 near.append([str(e) for e in examples])
                 telling.append([terms.names[t] for t in rows.term[a:b][rows.term[a:b] < len(terms.names)]])
