@@ -50,11 +50,12 @@ def word_pieces(docs: DataFrame, definition: str, text: str = "text") -> DataFra
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shipped.value)
         for batch in batches:
-            texts = [w.decode() for w in batch.column("attribute").to_pylist()]
-            pieces = [len(e) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(pieces, pa.int64())], names=["word", "n", "pieces"])
+            texts = batch.column("attribute").cast(pa.string())
+            hashes = [Words(data, offsets).hashes() for _, data, offsets in text_blocks(texts)]
+            pieces = [len(e) for e in tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
+            yield pa.RecordBatch.from_arrays([pa.array(signed(np.concatenate(hashes))), batch.column("n"), pa.array(pieces, pa.int64())], names=["word", "n", "pieces"])
 
-    counted = count_words(docs, text, spelled, pa.binary(), lower=False)
+    counted = count_words(docs, text, spelled, pa.binary(), lower=False, spelled=True)
     return map_batches(counted, tokenize, "word long, n long, pieces long").checkpoint()
 
 

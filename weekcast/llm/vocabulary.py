@@ -53,9 +53,11 @@ class WordTotals:
 
 
 def count_words(docs: DataFrame, text: str, attribute: Callable[[Words, np.ndarray], np.ndarray], attribute_type: pa.DataType,
-                lower: bool) -> DataFrame:
+                lower: bool, spelled: bool = False) -> DataFrame:
     """(word, n, attribute): every different word of the texts by its hash.
 
+    With ``spelled`` the attribute is the word itself; only that is sent and returned: (attribute, n).
+
     ``attribute(words, at)`` gives the attribute of the words at the indexes ``at``;
     it must depend on the word alone.
     """
@@ -80,6 +82,8 @@ def count_words(docs: DataFrame, text: str, attribute: Callable[[Words, np.ndarr
         yield from rows()
 
     counted = map_batches(docs.select(text), step, f"word long, n long, attribute {ddl}")
+    if spelled:
+        return counted.groupBy("attribute").agg(F.sum("n").alias("n"))
     return counted.groupBy("word").agg(F.sum("n").alias("n"), F.first("attribute").alias("attribute"))
 
 
