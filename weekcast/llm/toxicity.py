@@ -36,9 +36,9 @@ MAX_TERMS = 1024
 BEGINNINGS = (4, 5, 6, 7, 8)  # bytes
 LEAST_G2 = 24.0  # chance gives a word this much about once in a million
 NEIGHBOURS = 25
-BLOCK = 64
+BLOCK = 128
 ALIKE = 16  # common words by which examples are put in order
-COMMON = 1 / 40  # share of the examples from which on a dimension is kept as a full row
+COMMON = 1 / 25  # share of the examples from which on a dimension is kept as a full row
 TEXTS = 128  # searched at once
 TIED = 1e-6
 PRIOR_VOTES = 0.5
@@ -215,15 +215,17 @@ class BlockMaxIndex:
         row = np.full(len(n), -1)
         row[chosen] = np.arange(len(chosen))
         full = np.zeros((len(chosen), self.blocks * BLOCK), np.float32)
-        at = _spans(self.first[chosen], self.first[chosen + 1])
-        full[np.repeat(np.arange(len(chosen)), n[chosen]), self.entry[at]] = self.weight[at]
+        for values, t in zip(full, chosen, strict=True):
+            mine = slice(self.first[t], self.first[t + 1])
+            values[self.entry[mine]] = self.weight[mine]
         return row, full
 
     @cached_property
     def cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The postings of one dimension in one block are a cell: first cell of each dimension; start, block and largest weight of each cell."""
         block = self.entry // BLOCK
-        new = np.diff(block, prepend=-1) != 0
+        new = np.ones(len(block), bool)
+        new[1:] = block[1:] != block[:-1]
         new[self.first[:-1][self.first[:-1] < len(new)]] = True
         begin = np.flatnonzero(new)
         largest = np.maximum.reduceat(self.weight, begin) if len(begin) else self.weight
@@ -253,13 +255,16 @@ class BlockMaxIndex:
         # As many blocks as neighbours are wanted hold an entry this near.
         least = np.partition(tops, -NEIGHBOURS)[-NEIGHBOURS] if self.blocks >= NEIGHBOURS else 0.0
         opened = np.flatnonzero((bounds >= least - TIED) & (bounds > 0))
-        place = np.full(self.blocks, -1)
-        place[opened] = np.arange(len(opened))
-        hit = np.flatnonzero(place[block[cell]] >= 0)
-        at = _spans(begin[cell[hit]], begin[cell[hit] + 1])
-        entry = self.entry[at]
-        cosine = known[opened].ravel() + np.bincount(
-            place[entry // BLOCK] * BLOCK + entry % BLOCK, np.repeat(by[hit], begin[cell[hit] + 1] - begin[cell[hit]]) * self.weight[at], len(opened) * BLOCK)
+        if 4 * len(opened) > self.blocks:  # whole dimensions are read faster than many single cells
+            opened, begins, ends, by = np.arange(self.blocks), self.first[term], self.first[term + 1], weight
+        else:
+            wanted = np.zeros(self.blocks, bool)
+            wanted[opened] = True
+            hit = np.flatnonzero(wanted[block[cell]])
+            begins, ends, by = begin[cell[hit]], begin[cell[hit] + 1], by[hit]
+        at = _spans(begins, ends)
+        rest = np.bincount(self.entry[at], np.repeat(by, ends - begins) * self.weight[at], known.size).reshape(known.shape)
+        cosine = (known + rest if len(opened) == self.blocks else known[opened] + rest[opened]).ravel()
         if len(cosine) > NEIGHBOURS:
             least = np.partition(cosine, -NEIGHBOURS)[-NEIGHBOURS]
         near = np.flatnonzero((cosine >= least - TIED) & (cosine > 0))

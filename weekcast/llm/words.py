@@ -9,6 +9,7 @@ words.  A block never splits a text, so very long texts make one large block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -124,10 +125,14 @@ class Words:
     def text(self) -> np.ndarray:
         return np.repeat(np.arange(self.n_texts), np.diff(self.first))
 
+    @cached_property
+    def _sums(self) -> ByteSums:
+        return ByteSums(self.data)
+
     def hashes(self, most: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word's bytes, or of its first ``most``; the same wherever the word stands."""
         size = self.end - self.start
-        return ByteSums(self.data).hashes(self.start, size if most is None else np.minimum(size, most))
+        return self._sums.hashes(self.start, size if most is None else np.minimum(size, most))
 
     def word(self, i: int) -> bytes:
         return self.data[self.start[i]:self.end[i]].tobytes()
