@@ -30,7 +30,7 @@ from weekcast.llm.frames import add_columns, free_prefix, map_batches
 from weekcast.llm.labelled import SAMPLE_ROWS, labelled_sample
 from weekcast.llm.words import ALPHANUMERIC, Words, mix, signed, text_blocks
 from weekcast.session import fresh_path
-from weekcast.sources.stored import write_table
+from weekcast.sources.stored import Paths, write_table
 
 MAX_TERMS = 1024
 BEGINNINGS = (4, 5, 6, 7, 8)  # bytes
@@ -302,7 +302,8 @@ def build_index(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows:
 
     counted = add_columns(examples.withColumn("row", F.monotonically_increasing_id()), compute,
                           "term array<long>, term_n array<int>, word array<long>, word_n array<int>", keep=["row", "id", "label"])
-    counted = write_table(counted, fresh_path(spark, "toxicity_examples"))
+    path = fresh_path(spark, "toxicity_index")
+    counted = write_table(counted, f"{path}/examples")
     found = counted.select(F.explode("word").alias("word")).groupBy("word").agg(F.count("*").cast("int").alias("n")).toArrow()
     hashes, seen = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
     order = np.argsort(hashes)
@@ -325,11 +326,12 @@ def build_index(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows:
                 pa.ListArray.from_arrays(ends, pa.array(rows.weight, pa.float32()))], names=["row", "alike", "dimension", "weight"])
 
     vectors = write_table(map_batches(counted.drop("id", "label"), weigh, "row long, alike long, dimension array<int>, weight array<float>"),
-                          fresh_path(spark, "toxicity_vectors"))
+                          f"{path}/vectors")
     entries = vectors.select("row", "alike").join(counted.select("row", "id", "label"), "row").orderBy("alike", "id", "row").select("row", "id", "label").toArrow()
     numbers = spark.createDataFrame(pa.table({"row": entries["row"], "entry": pa.array(np.arange(n), pa.int32())}))
     postings = vectors.join(F.broadcast(numbers), "row").select("entry", F.explode(F.arrays_zip("dimension", "weight")).alias("p")).select(
         "p.dimension", "entry", "p.weight").orderBy("dimension", "entry").toArrow()
+    Paths(spark).delete(path)  # made above, and all in the index now
     first = np.searchsorted(postings["dimension"].to_numpy(), np.arange(len(terms.names) + len(hashes) + 1))
     return BlockMaxIndex(space, first, postings["entry"].to_numpy(), postings["weight"].to_numpy(), entries["id"].to_pylist(), entries["label"].to_numpy())
 
