@@ -327,6 +327,7 @@ def build_index(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows:
 
     vectors = write_table(map_batches(counted.drop("id", "label"), weigh, "row long, alike long, dimension array<int>, weight array<float>"),
                           f"{path}/vectors")
+    shared.destroy()
     entries = vectors.select("row", "alike").join(counted.select("row", "id", "label"), "row").orderBy("alike", "id", "row").select("row", "id", "label").toArrow()
     numbers = spark.createDataFrame(pa.table({"row": entries["row"], "entry": pa.array(np.arange(n), pa.int32())}))
     postings = vectors.join(F.broadcast(numbers), "row").select("entry", F.explode(F.arrays_zip("dimension", "weight")).alias("p")).select(
