@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from corpora import DOCS, odd_rows, prose
 from pyspark.sql import functions as F
@@ -117,6 +118,41 @@ def test_class_model_scores(spark, docs):
     assert held and sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+@pytest.mark.parametrize("side", [0, 1])
+def test_words_move_to_the_class_that_makes_the_corpus_likeliest(side):
+    """Each word's choice equals trying every class and counting the transitions anew; neighbours keep their classes."""
+    rng, k = np.random.default_rng(5), 5
+    of_word = np.concatenate([[0], rng.integers(1, k, 30)])  # word 0 is the end of a text
+    pairs = np.sort(rng.integers(0, 31, (2, 4000)), axis=0)
+    word, beside = pairs if side else pairs[::-1]
+
+    def transitions(classes):
+        joint = np.zeros((k, k))
+        np.add.at(joint, (classes[word], of_word[beside]), 1)
+        return joint if side else joint.T
+
+    cells = [Counter(((of_word[w] * 2 + side) * k + of_word[beside[word == w]]).tolist()) for w in range(31)]
+    cells = {w: found for w, found in enumerate(cells) if found}
+    first = np.concatenate([[0], np.cumsum([len(found) for found in cells.values()])])
+    flat, n = (np.array([x for found in cells.values() for x in part(found)]) for part in (Counter.keys, Counter.values))
+    got = dict(zip(cells, class_lm.best_classes(first, flat, n, transitions(of_word)), strict=True))
+    assert got.pop(0, 0) == 0 and any(c != of_word[w] for w, c in got.items())
+    for w, c in got.items():
+        each = [class_lm.likelihood(transitions(np.where(np.arange(31) == w, x, of_word))) for x in range(1, k)]
+        assert each[c - 1] >= max(each) - 1e-8
+
+
+def test_every_word_has_a_class_by_its_neighbours(spark):
+    """Words that stand alike share a class, however rare they are and however they end."""
+    rng = np.random.default_rng(1)
+    nouns, verbs = ([f"{stem}{i}{end}" for i, end in enumerate(rng.permutation(["a", "b", "c", "d"] * 300))] for stem in "xy")
+    rows = [(" ".join(f"the {nouns[rng.integers(1200)]} will {verbs[rng.integers(1200)]}" for _ in range(40)),) for _ in range(200)]
+    model = class_lm.fit(spark.createDataFrame(rows, "text string"))
+    values = model.frequent.values["class"]
+    assert len(model.frequent.words) + model.words.where("word != 0").count() == model.types - 1 == len({w for (t,) in rows for w in t.split()})
+    assert (values > 0).all() and not model.words.where("word != 0 and class = 0").count()
+
+
 def test_empty_corpus(spark, docs):
     none = docs.limit(0)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
