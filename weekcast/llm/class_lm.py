@@ -173,8 +173,9 @@ def count_neighbours(docs: DataFrame, classes: Classes, k: int) -> DataFrame:
 
         def rows() -> Iterator[pa.RecordBatch]:
             if taken := totals.take():
-                word, cell = taken[2].T
-                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(cell, pa.int32()), pa.array(taken[1])], names=["word", "cell", "n"])
+                order = np.argsort(taken[2][:, 0])  # rows of one word stand together, which compresses well
+                word, cell = taken[2][order].T
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(cell, pa.int32()), pa.array(taken[1][order])], names=["word", "cell", "n"])
 
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column("text")):
