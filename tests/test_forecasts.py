@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from table_checks import data_dir
 from weekcast import jobs
 from weekcast.operators import lags as L
+from weekcast.plans import drift
 from weekcast.plans import estimators as E
 from weekcast.plans import features as FP
 from weekcast.plans import forecasts
@@ -72,6 +73,16 @@ def test_lag_signal_is_the_plain_correlation(spark, features):
         assert (got is None) if x.nunique() < 2 else got == pytest.approx(np.corrcoef(x, table["VENTAS_0"])[0, 1], abs=1e-9)
 
 
+def test_drift_has_every_lag_of_every_history_even_without_rows(spark, features):
+    pruned = FP.prune_features(features)
+    found = drift.predictor_drift(pruned).toPandas()
+    assert len(found) == 5 * 86 and not found.isna().any().any() and found["drift"].between(0, 1).all()
+    assert (found.groupby(["measure", "lag"])["mean_test"].nunique() == 1).all()
+    untested = drift.predictor_drift(pruned.where("SEMANA < '2024-11-01'")).toPandas()
+    assert untested["drift"].isna().all() and untested["mean_test"].isna().all() and untested["mean_train"].notna().all()
+    assert drift.predictor_drift(pruned.limit(0)).where("coalesce(mean_train, mean_test, drift) is null").count() == 430
+
+
 def test_ranges_hold_the_holdout_and_cover_every_row(spark, features):
     found = forecasts.forecast_ranges(FP.prune_features(features)).toPandas()
     assert not found.isna().any().any()

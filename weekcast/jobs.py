@@ -411,6 +411,12 @@ def lag_signal(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecasts.lag_signal(FP.features_from(spark, base_dir))
 
 
+def predictor_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every lag of the test weeks has moved from the values trained on, which tells when to retrain."""
+    from weekcast.plans import drift
+    return drift.predictor_drift(FP.prune_features(FP.features_from(spark, base_dir)))
+
+
 def forecast_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales forecasts with a range meant to hold nine of ten outcomes."""
     from weekcast.plans import forecasts
