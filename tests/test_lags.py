@@ -78,3 +78,10 @@ def test_row_ids_are_stable_and_distinct(spark):
     assert ids.select("row_id").distinct().count() == n
     again = FP.row_ids(FP.features_from(spark, base).select(*T.SALES_KEYS).repartition(5))
     assert ids.exceptAll(again).count() == 0
+
+
+def test_lags_as_known_look_back_without_a_join(spark):
+    """Joining copies of every week for its 52 lags would shuffle the table 52 times over."""
+    from weekcast.operators import demand
+    plan = demand.sales_lags_as_known(spark.createDataFrame([], T.ORDERS_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Join" not in plan

@@ -38,9 +38,14 @@ def _sum_if(condition: Column, value: str = "n") -> Column:
 
 def sales_lags_as_known(orders: DataFrame) -> DataFrame:
     """Sales lags 1..52 of every sold week and model, as loaded when the week began and as they ended."""
-    weekly = _delayed(orders, SALES_KEYS).groupBy(*SALES_KEYS).agg(F.collect_list(F.struct("delay", "n")).alias("loads")).groupBy(WEEK, MODEL).agg(
+    # Counts move to their model once; grouping them and looking back a year then needs no further shuffle.
+    counts = _delayed(orders, SALES_KEYS).repartition(MODEL)
+    weekly = counts.groupBy(*SALES_KEYS).agg(F.collect_list(F.struct("delay", "n")).alias("loads")).groupBy(WEEK, MODEL).agg(
         F.collect_list("loads").alias("series"))
-    lagged = weekly.select(F.explode(F.sequence(F.lit(1), F.lit(YEAR))).alias("lag"), WEEK, MODEL, "series").withColumn(WEEK, _weeks_later(F.col("lag")))
+    before = Window.partitionBy(MODEL).orderBy(F.unix_date(WEEK)).rangeBetween(-7 * YEAR, -7)
+    past = F.collect_list(F.struct(F.col(WEEK).alias("week"), "series")).over(before)
+    lagged = weekly.select(WEEK, MODEL, past.alias("past")).select(WEEK, MODEL, F.explode("past").alias("p")).select(
+        WEEK, MODEL, (F.datediff(WEEK, "p.week") / 7).cast("int").alias("lag"), "p.series")
 
     def mean_count(wanted: Column | None) -> Column:
         """Mean orders of the code combinations that have any, 0 if none has."""
@@ -52,8 +57,8 @@ def sales_lags_as_known(orders: DataFrame) -> DataFrame:
         total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
         return F.when(F.size(counts) > 0, total / F.size(counts)).otherwise(0.0)
 
-    return lagged.join(weekly.select(WEEK, MODEL), [WEEK, MODEL]).select(
-        WEEK, MODEL, F.col("lag").cast("int").alias("lag"), mean_count(F.col("lag")).alias("ventas_known"), mean_count(None).alias("ventas_final"))
+    return lagged.select(
+        WEEK, MODEL, "lag", mean_count(F.col("lag")).alias("ventas_known"), mean_count(None).alias("ventas_final"))
 
 
 def branch_forecast(orders: DataFrame, since: dt.date | str = PLANNED_FROM) -> DataFrame:
