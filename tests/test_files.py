@@ -33,6 +33,15 @@ def test_feather_round_trip_with_nanoseconds(spark):
     _same(files.read_feather_folder(spark, folder, T.ORDERS_SCHEMA), orders)
 
 
+def test_large_partitions_become_several_files(spark, tmp_path):
+    """One task never has to hold a whole large partition, neither to write nor to read it."""
+    n = 2 * files.FILE_ROWS + 10
+    folder = files.write_feather_files(spark.range(n).coalesce(1), str(tmp_path))
+    sizes = [feather.read_table(os.path.join(folder, f)).num_rows for f in os.listdir(folder) if f.endswith(".feather")]
+    assert sum(sizes) == n and len(sizes) > 1 and max(sizes) < 1.1 * files.FILE_ROWS
+    assert files.read_feather_folder(spark, folder, spark.range(1).schema).distinct().count() == n
+
+
 def test_export_replaces_earlier_version(spark):
     root = tempfile.mkdtemp(prefix="weekcast-export-")
     sales = weekly_sales(T.read_orders(spark, data_dir("sf0.001")))

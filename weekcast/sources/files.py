@@ -5,10 +5,10 @@ the ``binaryFile`` source and decoded inside tasks with ``mapInArrow``: each
 file is read by one task, many files spread over many tasks, and the driver
 only sees file names.  Output columns follow a declared schema.
 
-Writing goes the other way: every task writes its partition as one Feather
-file under a new numbered version folder, first under a hidden temporary name
-and then renamed to a name fixed by the partition number (so a retried task
-replaces its own file).  The version counts once the driver writes its
+Writing goes the other way: every task writes its partition as Feather files of
+about ``FILE_ROWS`` rows under a new numbered version folder, first under hidden
+temporary names and then renamed to names fixed by the partition number (so a retried
+task replaces its own files).  Both directions hold one batch of rows at a time.  The version counts once the driver writes its
 ``_SUCCESS`` marker after all tasks succeed; readers take the latest committed
 version, so a failed export leaves nothing visible and a new export replaces
 the old one for readers.
@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import re
 import uuid
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -34,6 +36,8 @@ from weekcast.sources.stored import Paths
 from weekcast.sources.tables import RATE_COLUMNS, RATES_SCHEMA
 
 _VERSION = re.compile(r"^v(\d{9})$")
+# A file is read by one task, which holds its bytes.
+FILE_ROWS = 500_000
 
 
 def _arrow_fs(path: str):
@@ -45,6 +49,17 @@ def _arrow_fs(path: str):
     return pafs.FileSystem.from_uri(path)
 
 
+def _feather_parts(content: pa.Buffer) -> Iterator[pa.Table]:
+    """A Feather file's rows piece by piece; files of the first format version come whole."""
+    if content[:4] == b"FEA1":
+        yield feather.read_table(pa.BufferReader(content))
+        return
+    with pa.ipc.open_file(content) as stored:
+        yield stored.schema.empty_table()
+        for i in range(stored.num_record_batches):
+            yield pa.Table.from_batches([stored.get_batch(i)])
+
+
 def _conform(table: pa.Table, schema: pa.Schema, source: str) -> pa.Table:
     missing = [f.name for f in schema if f.name not in table.column_names]
     if missing:
@@ -66,9 +81,8 @@ def read_feather_folder(spark: SparkSession, folder: str, schema: StructType) ->
         for batch in batches:
             paths, contents = batch.column("path"), batch.column("content")
             for path, content in zip(paths.to_pylist(), contents):
-                table = feather.read_table(pa.BufferReader(content.as_buffer()))
-                for rb in _conform(table, arrow_schema, path).to_batches():
-                    yield rb
+                for part in _feather_parts(content.as_buffer()):
+                    yield from _conform(part, arrow_schema, path).to_batches()
 
     ship_packages(spark, "weekcast")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.feather")
@@ -115,7 +129,7 @@ _EXPORTED: dict[str, list[str]] = {}
 
 
 def write_feather_files(df: DataFrame, root: str, timestamp_unit: str = "us") -> str:
-    """Write ``df`` as Feather files, one per non-empty partition, into a new version under ``root``.
+    """Write ``df`` as Feather files, at least one per non-empty partition, into a new version under ``root``.
 
     Returns the committed version folder.
     """
@@ -132,16 +146,22 @@ def write_feather_files(df: DataFrame, root: str, timestamp_unit: str = "us") ->
         from pyspark import TaskContext
         ctx = TaskContext.get()
         pid, attempt = ctx.partitionId(), ctx.taskAttemptId()
-        parts = [b for b in batches if b.num_rows]
-        if parts:
-            table = pa.Table.from_batches(parts).cast(arrow_schema)
-            fs, base = _arrow_fs(target)
-            tmp = f"{base}/_tmp-{token}-{pid:05d}-{attempt}.feather"
-            final = f"{base}/part-{pid:05d}.feather"
-            with fs.open_output_stream(tmp) as out:
-                feather.write_feather(table, out)
+        fs, base = _arrow_fs(target)
+        left = (b for b in batches if b.num_rows)
+        written: list[tuple[str, str, int]] = []
+        for first in left:
+            name = f"{pid:05d}-{len(written):05d}"
+            tmp, rows = f"{base}/_tmp-{token}-{name}-{attempt}.feather", 0
+            with fs.open_output_stream(tmp) as out, pa.ipc.new_file(out, arrow_schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as stored:
+                for batch in itertools.chain([first], left):
+                    stored.write_table(pa.Table.from_batches([batch]).cast(arrow_schema))
+                    rows += batch.num_rows
+                    if rows >= FILE_ROWS:
+                        break
+            written.append((tmp, f"{base}/part-{name}.feather", rows))
+        for tmp, final, rows in written:
             fs.move(tmp, final)
-            yield pa.RecordBatch.from_pydict({"file": [final], "rows": [table.num_rows]})
+            yield pa.RecordBatch.from_pydict({"file": [final], "rows": [rows]})
 
     ship_packages(spark, "weekcast")
     df.mapInArrow(write, "file string, rows long").collect()
