@@ -154,6 +154,28 @@ def test_latest_version_keeps_its_bucket_count(spark, scratch):
     _same(out, INC.latest_versions(orders))
 
 
+def test_double_submissions_hold_few_batches_at_a_time():
+    """Six made-up batches of the same quote, a minute apart: earlier ones are let go while later ones arrive."""
+    import weakref
+    from types import SimpleNamespace
+
+    import pandas as pd
+    alive = []
+
+    def batches():
+        for i in range(6):
+            quote = {c: ["x"] for c in quality.QUOTE_CONTENT} | {"quote_id": [i], "fe_grab_pros": [pd.Timestamp(2024, 5, 6, 8, i)]}
+            batch = pd.DataFrame(quote)
+            alive.append(weakref.ref(batch))
+            yield batch
+            del batch
+            assert sum(ref() is not None for ref in alive) <= 2
+
+    state = SimpleNamespace(hasTimedOut=False, exists=False, update=lambda _: None, setTimeoutTimestamp=lambda _: None, getCurrentWatermarkMs=lambda: 0)
+    (found,) = feeds._flag_repeats(120)((0,), batches(), state)
+    assert found["earlier_quote_id"].tolist() == [0, 1, 2, 3, 4]
+
+
 def test_double_submission_stream_across_files(spark, scratch):
     """Made-up quotes in time order over three files, with repeats that straddle file boundaries."""
     import datetime as dt

@@ -134,7 +134,7 @@ DOUBLE_SUBMISSION_SCHEMA = StructType([StructField("quote_id", LongType()),
 _RECENT = StructType([StructField("contents", ArrayType(StringType())),
                       StructField("last_us", ArrayType(LongType())),
                       StructField("last_id", ArrayType(LongType()))])
-CONTENT_GROUPS = 64
+CONTENT_GROUPS = 512
 
 
 def _flag_repeats(window_seconds: int):
@@ -144,19 +144,24 @@ def _flag_repeats(window_seconds: int):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        content = pdf[QUOTE_CONTENT].astype(object).where(pdf[QUOTE_CONTENT].notna(), None)
-        seen = pd.DataFrame({
-            "_content": [json.dumps(list(r)) for r in content.itertuples(index=False, name=None)],
-            "_us": pdf["fe_grab_pros"].astype("datetime64[us]").astype("int64").to_numpy(),
-            "quote_id": pdf["quote_id"].astype("int64").to_numpy(),
-            "_new": True,
-        })
+        numbers: dict[str, int] = {}  # contents by their number, so that each is held once
+
+        def numbered(contents) -> list[int]:
+            return [numbers.setdefault(c, len(numbers)) for c in contents]
+
+        parts = []
         if state.exists:
             contents, last_us, last_id = state.get
-            seen = pd.concat([pd.DataFrame({"_content": list(contents), "_us": list(last_us),
-                                            "quote_id": list(last_id), "_new": False}), seen],
-                             ignore_index=True)
+            parts.append(pd.DataFrame({"_content": numbered(contents), "_us": list(last_us), "quote_id": list(last_id), "_new": False}))
+        for pdf in batches:
+            content = pdf[QUOTE_CONTENT].astype(object).where(pdf[QUOTE_CONTENT].notna(), None)
+            parts.append(pd.DataFrame({
+                "_content": numbered(json.dumps(list(r)) for r in content.itertuples(index=False, name=None)),
+                "_us": pdf["fe_grab_pros"].astype("datetime64[us]").astype("int64").to_numpy(),
+                "quote_id": pdf["quote_id"].astype("int64").to_numpy(),
+                "_new": True,
+            }))
+        seen = pd.concat(parts, ignore_index=True)
         seen = seen.sort_values(["_content", "_us", "quote_id"], kind="mergesort").reset_index(drop=True)
         same = seen["_content"].eq(seen["_content"].shift(1))
         prev_us, prev_id = seen["_us"].shift(1), seen["quote_id"].shift(1)
@@ -166,7 +171,8 @@ def _flag_repeats(window_seconds: int):
         newest = int(seen["_us"].max())
         # Older entries can no longer pair with a quote of a feed read in time order.
         latest = latest[latest["_us"] >= newest - width]
-        state.update((latest["_content"].tolist(), latest["_us"].astype("int64").tolist(),
+        names = list(numbers)
+        state.update(([names[i] for i in latest["_content"]], latest["_us"].astype("int64").tolist(),
                       latest["quote_id"].astype("int64").tolist()))
         state.setTimeoutTimestamp(max(newest // 1000 + window_seconds * 1000, state.getCurrentWatermarkMs() + 1))
         if hit.any():
