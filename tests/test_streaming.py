@@ -154,6 +154,18 @@ def test_latest_version_keeps_its_bucket_count(spark, scratch):
     _same(out, INC.latest_versions(orders))
 
 
+def test_buckets_hold_a_bounded_number_of_orders():
+    assert INC.buckets_for(1000) == INC.MIN_BUCKETS
+    assert all(rows / INC.buckets_for(rows) <= 1_000_000 for rows in (10**7, 10**8 + 1, 10**9))
+
+
+def test_first_version_has_one_file_per_bucket(spark, scratch):
+    path = f"{scratch}/latest-files"
+    INC.merge_latest(spark, path, T.read_orders(spark, data_dir("sf0.001")), buckets=9)
+    table = VersionedTable(spark, path)
+    assert sum(n.endswith(".parquet") for n in os.listdir(table.version_path(table.latest()))) == 9
+
+
 def test_double_submissions_hold_few_batches_at_a_time():
     """Six made-up batches of the same quote, a minute apart: earlier ones are let go while later ones arrive."""
     import weakref

@@ -102,15 +102,16 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 # bucketed and sorted by order_id, so a merge reads the stored side bucket by
 # bucket, already partitioned: only the batch is shuffled, never the table.
 # The count is fixed when the table is first written (at least MIN_BUCKETS,
-# one per BUCKET_BYTES of input) and kept in the table folder, since reading a
-# version with another count would pair the wrong buckets.
+# one per BUCKET_ROWS of input) and kept in the table folder, since reading a
+# version with another count would pair the wrong buckets.  One task sorts a
+# bucket, and file sizes say little about that: orders compress twentyfold.
 MIN_BUCKETS = 8
-BUCKET_BYTES = 256 * 1024 * 1024
+BUCKET_ROWS = 1_000_000
 
 
-def buckets_for(input_bytes: int) -> int:
-    """Bucket count for a current-state table built from ``input_bytes`` of orders."""
-    return max(MIN_BUCKETS, -(-input_bytes // BUCKET_BYTES))
+def buckets_for(input_rows: int) -> int:
+    """Bucket count for a current-state table built from ``input_rows`` orders."""
+    return max(MIN_BUCKETS, -(-input_rows // BUCKET_ROWS))
 
 
 def _table_buckets(table: VersionedTable, proposed: int) -> int:
@@ -162,7 +163,7 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, tag: st
     names = []
     try:
         if version is None:
-            merged = fresh
+            merged = fresh.repartition(buckets, "order_id")  # as the buckets are, so each becomes one file
         else:
             name, current = _bucketed(spark, table.version_path(version), fresh.schema, buckets)
             names.append(name)
