@@ -102,6 +102,22 @@ def test_short_trusted_texts_do_not_set_the_threshold(spark):
     assert strict.threshold > loose.threshold
 
 
+def test_every_trusted_text_counts(spark):
+    """Both halves of 24,000 trusted texts, labelled once or twice, against a plain count of all of them."""
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    model = quality_ratio.fit(docs, docs.select("doc_id", F.lit(1).alias("quality")).union(docs.limit(50).select("doc_id", F.lit(1))), loss=0.2)
+    rows = docs.select("text", (F.abs(F.hash("doc_id")) % 2).alias("half")).toPandas()
+
+    def counts(texts):
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        return np.bincount(quality_ratio.gram_buckets(data, np.arange(len(texts) + 1) * 64)[1], minlength=1 << quality_ratio.BUCKET_BITS) + 1
+
+    target, raw = counts(rows.text[rows.half == 0]), counts(rows.text)
+    assert np.allclose(model.weights, np.log(target / target.sum()) - np.log(raw / raw.sum()))
+    scores = quality_ratio.score_texts(quality_ratio.pa.array(rows.text[rows.half == 1]), model.weights)
+    assert model.threshold == pytest.approx(np.quantile(scores, 0.2, method="lower"), abs=1e-12)
+
+
 def test_class_model_scores(spark, docs):
     """Counts and single-word scores are exact; classes tell held-out text better than single words do."""
     two = [(200 + i, " ".join(w + "sk" * (i % 2) for w in prose(i, 150).split(" ")), "z") for i in range(80)]
