@@ -7,6 +7,7 @@ import json
 import random
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from weekcast.functions.metrics import metric_columns
 from weekcast.plans import estimators as E
 from weekcast.plans import evaluation as EV
 from weekcast.plans import features as FP
+from weekcast.plans import forests
 from weekcast.plans.runs import RunTable, run_rows
 from weekcast.plans.training import Experiment, ExperimentConfig
 from weekcast.sources.tables import SALES_KEYS
@@ -175,3 +177,55 @@ def test_prepare_features_has_fixed_width(spark):
     widths = {len(r["features"]) for r in out.where("historia = 2").select("features").collect()}
     assert len(widths) == 1
     assert {r["role"] for r in out.select("role").distinct().collect()} <= {"train", "holdout", "test"}
+
+def _binned(spark, n=3000, predictors=6, folds=3):
+    """Made-up binned rows of one history: (historia, fold, label, draw, bins), the last bins being mean sales by fold left out."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(n):
+        bins = [rng.randrange(32) for _ in range(predictors)] + [rng.randrange(32)] * (folds + 1)
+        rows.append((1, i % folds + 1, float(bins[0] > 9) * bins[1] + 3.0 * (bins[2] > 20) + rng.random(), i * 7919, bytearray(bins)))
+    return spark.createDataFrame(rows, "historia int, fold int, label double, draw long, bins binary").repartition(3), rows
+
+
+def test_trees_equal_those_fitted_alone(spark):
+    """Grown together, each fold's tree is the one that MLlib fits on the same rows."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+    binned, rows = _binned(spark)
+    grown = [forests.Forest.of(1, fold, 7, "decision_tree", {"maxDepth": 4}) for fold in (0, 1, 2, 3)]
+    forests.grow(binned, grown, 3, 123)
+    names = [f"b{i}" for i in range(7)]
+    numbers = spark.createDataFrame([(r[1], r[2], *map(float, r[4][:7])) for r in rows], ["fold", "label", *names])
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(numbers).cache()
+    x = np.array([list(r[4][:7]) for r in rows])
+    for forest in grown:
+        alone = DecisionTreeRegressor(maxDepth=4, maxBins=32).fit(vectors.where(F.col("fold") != forest.fold))
+        expected = [r["prediction"] for r in alone.transform(vectors).select("prediction").collect()]
+        assert forest.predictions(x, 1)[0] == pytest.approx(expected)
+
+
+def test_boosted_trees_correct_those_before(spark):
+    binned, rows = _binned(spark)
+    grown = [forests.Forest.of(1, fold, 7, "gradient_boosting", {"maxIter": 4, "maxDepth": 3, "stepSize": 0.2}) for fold in (0, 2)]
+    forests.grow(binned, grown, 3, 123)
+    x, y, folds = np.array([list(r[4][:7]) for r in rows]), np.array([r[2] for r in rows]), np.array([r[1] for r in rows])
+    for forest in grown:
+        fitted = folds != forest.fold
+        after = forest.predictions(x[fitted], 4)
+        for turn in range(1, 4):
+            left = 2 * (y[fitted] - after[turn - 1])
+            leaves = forest.nodes(x[fitted], turn, 3)
+            for leaf in np.unique(leaves):
+                assert forest.value[turn][leaf] == pytest.approx(left[leaves == leaf].mean())
+
+
+def test_passes_do_not_grow_with_the_number_of_fits(spark):
+    binned, _ = _binned(spark, n=300)
+    jobs = []
+    for copies in (1, 6):
+        spark.sparkContext.setJobGroup(f"fits-{copies}", "trees grown together")
+        forests.grow(binned, [forests.Forest.of(1, fold, 7, "random_forest", {"numTrees": 3, "maxDepth": 2}) for fold in (0, 1, 2, 3) * copies], 3, 123)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fits-{copies}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
