@@ -18,6 +18,7 @@ from weekcast.plans import estimators as E
 from weekcast.plans import evaluation as EV
 from weekcast.plans import features as FP
 from weekcast.plans import forests
+from weekcast.plans.linear import RobustFit, fit_robust
 from weekcast.plans.runs import RunTable, run_rows
 from weekcast.plans.training import Experiment, ExperimentConfig
 from weekcast.sources.tables import SALES_KEYS
@@ -229,3 +230,38 @@ def test_passes_do_not_grow_with_the_number_of_fits(spark):
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fits-{copies}")))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[0] == jobs[1] > 0
+
+
+def test_huber_fits_match_weighted_least_squares_and_read_the_rows_once(spark):
+    """Made-up rows of two histories with a few wild labels."""
+    rng = np.random.default_rng(4)
+    n, folds = 600, 3
+    x, means = rng.normal(size=(n, 4)), rng.normal(size=(n, folds + 1))
+    y = x @ [1.0, -2.0, 0.0, 0.5] + 0.3 * means[:, 0] + rng.standard_t(1.5, n)
+    history, fold = rng.integers(1, 3, n), rng.integers(1, folds + 1, n)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "historia int, fold int, label double, x array<double>, means array<double>"
+    rows = [(int(h), int(f), float(t), a.tolist(), m.tolist()) for h, f, t, a, m in zip(history, fold, y, x, means)]
+    table = spark.createDataFrame(rows, schema).mapInArrow(count, schema)
+    wanted = [(h, f, e) for h in (1, 2) for f in range(folds + 1) for e in (1.35, 2.0)]
+    found = fit_robust(table, [RobustFit(h, f, e, 0.0) for h, f, e in wanted])
+    assert read.value == n
+    for (h, f, epsilon), fit in zip(wanted, found, strict=True):
+        at = (history == h) & (fold != f)
+        z, target = np.column_stack([np.ones(at.sum()), x[at], means[at, f]]), y[at]
+        weight, limit = np.ones(len(z)), np.inf
+        for _ in range(200):
+            weights = np.linalg.lstsq(z * np.sqrt(weight)[:, None], target * np.sqrt(weight), rcond=None)[0]
+            near = (weight == 1) * (weight * (target - z @ prior) ** 2 if limit < np.inf else target**2)
+            limit = epsilon * np.sqrt((near.sum() + (weight < 1).sum() * (limit**2 if limit < np.inf else 0)) / len(z))
+            left, prior = np.abs(target - z @ weights), weights
+            weight = np.minimum(1, limit / left)
+        assert fit.settled
+        assert fit.weights == pytest.approx(weights, abs=0.01)
+        assert epsilon * fit.scale == pytest.approx(limit, rel=0.01)
