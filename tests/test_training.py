@@ -9,6 +9,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -232,6 +233,26 @@ def test_passes_do_not_grow_with_the_number_of_fits(spark):
     assert jobs[0] == jobs[1] > 0
 
 
+def test_rows_are_kept_before_another_python_step_reads_them(spark, monkeypatch, tmp_path):
+    """Python steps that feed each other within a task can block each other for good."""
+    binned, _ = _binned(spark, n=300)
+    binned.write.parquet(str(tmp_path / "binned"))
+    kept, persist = [], RDD.persist
+
+    def note(rdd, *level):
+        kept.append(rdd._jrdd.rdd().toDebugString())
+        return persist(rdd, *level)
+
+    monkeypatch.setattr(RDD, "persist", note)
+    forests.grow(spark.read.parquet(str(tmp_path / "binned")), [forests.Forest.of(1, 1, 7, "decision_tree", {"maxDepth": 2})], 3, 123)
+    encoded = spark.createDataFrame([(1, f, float(i), [i % 3 + 0.5], [1.0, 2.0, 3.0]) for i in range(20) for f in (1, 2)],
+                                    "historia int, fold int, label double, x array<double>, means array<double>")
+    encoded.write.parquet(str(tmp_path / "encoded"))
+    fit_robust(spark.read.parquet(str(tmp_path / "encoded")), [RobustFit(1, 1, 1.35, 0.0)], passes=1)
+    assert len(kept) == 2
+    assert not any("PythonRDD" in lineage for lineage in kept)
+
+
 def test_huber_fits_match_weighted_least_squares_and_read_the_rows_once(spark):
     """Made-up rows of two histories with a few wild labels."""
     rng = np.random.default_rng(4)
